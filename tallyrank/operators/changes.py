@@ -38,7 +38,7 @@ def new_states(batch: DataFrame, history: DataFrame, keys=STATE_KEYS) -> DataFra
     """Batch rows whose state appears nowhere in `history`. Rows of the batch
     never exclude each other: a row repeated n times gives n rows."""
     seen = history.select(*keys).where(~_any_null(keys)).distinct()
-    return batch.join(seen, list(keys), "left_anti")
+    return batch.join(seen, list(keys), "left_anti").select(*batch.columns)
 
 
 def first_seen_states(typed: DataFrame, keys=STATE_KEYS, date: str = "fecha_proceso") -> DataFrame:

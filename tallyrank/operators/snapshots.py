@@ -116,22 +116,28 @@ def current_month_players(
     month, so their newest row up to the snapshot lies in it.
     """
     cur = filter_current_month(curated, run_date)
-    daily = dedupe_player_day(cur, key=key)
+    carry = [c for c in curated.columns if c not in (key, "fecha_proceso")]
+    # One row per player and day (smallest position), remembering whether
+    # any of that day's rows reached the threshold.
+    daily = cur.groupBy(key, "fecha_proceso").agg(
+        F.min(F.struct(*[F.col(c) for c in carry])).alias("_day"),
+        F.max((whole_hours() >= F.lit(min_hours)).cast("int")).alias("_elig"),
+    ).select(key, "fecha_proceso", *[F.col(f"_day.{c}").alias(c) for c in carry], "_elig")
     newest = F.min(
         F.struct(
             (-F.col("fecha_proceso")).alias("_o0"),
-            *[F.col(c) for c in daily.columns if c != key],
+            *[F.col(c) for c in carry + ["fecha_proceso"]],
         )
     )
     per_player = daily.groupBy(key).agg(
-        F.max((whole_hours() >= F.lit(min_hours)).cast("int")).alias("_eligible"),
+        F.max("_elig").alias("_eligible"),
         newest.alias("_row"),
         F.count(F.lit(1)).alias("n_days"),
         F.sum((F.col("minutes_played") > 30).cast("long")).alias("n_round_up"),
     )
     return per_player.where(F.col("_eligible") == 1).select(
         F.col(key),
-        *[F.col(f"_row.{c}").alias(c) for c in daily.columns if c != key],
+        *[F.col(f"_row.{c}").alias(c) for c in carry + ["fecha_proceso"]],
         "n_days",
         "n_round_up",
     )

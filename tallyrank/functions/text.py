@@ -117,7 +117,7 @@ def parse_duration_compat(c: str | Column) -> tuple[Column, Column, Column]:
 
 # The placeholder text the site leaves where it masked an e-mail address
 # (U+00A0 between the two words).
-PROTECTED_PLACEHOLDER = "[email protected]"
+PROTECTED_PLACEHOLDER = "[email\u00a0protected]"
 
 
 def decode_protected(hex_col: str | Column) -> Column:

@@ -20,6 +20,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def pin(df: DataFrame) -> DataFrame:
+    """Materialise `df` with a reliable checkpoint in the session's shared
+    checkpoint folder, when one is set, so that later passes read it once
+    and lost executors recover from the files, not from a long lineage."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets is not None:
         return max(1, int(buckets))

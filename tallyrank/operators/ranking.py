@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyrank.functions.calendar import as_date, day_int, month_start, period, yyyymm
 from tallyrank.functions.numeric import round_half_up, round_ratio, skill_score, total_minutes, whole_hours
 from tallyrank.operators.metrics import hours_rounded, rate_columns
-from tallyrank.operators.ordering import rank_desc
+from tallyrank.operators.ordering import pin, rank_desc
 from tallyrank.operators.snapshots import (
     current_month_players,
     dedupe_player_day,
@@ -71,7 +71,12 @@ def score_rows(rows: DataFrame, key: str = "nickname", extra: tuple[str, ...] =
 
 def rank_board(scored: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Position by the unrounded score (ties share, NULL last), the 3-place
-    score, and `fecha_actualizacion` = newest date among the board's rows."""
+    score, and `fecha_actualizacion` = newest date among the board's rows.
+
+    The scored rows (one per player) are pinned first, so the rank's several
+    passes over them read them once.
+    """
+    scored = pin(scored)
     ranked = rank_desc(scored, "_s", "position", by=by)
     if by:
         fresh = scored.groupBy(*by).agg(F.max("fecha_proceso").alias("fecha_actualizacion"))
@@ -110,7 +115,7 @@ def average_hours(curated: DataFrame, run_date, min_hours: int = 5) -> DataFrame
     the mean is (newest whole hours + days past minute 30) / days, computed
     exactly from one aggregate per player.
     """
-    players = current_month_players(curated, run_date, min_hours)
+    players = current_month_players(curated, run_date, min_hours, with_days=True)
     return players.select(
         F.col("nickname").alias("nombre_jugador"),
         round_ratio(whole_hours() + F.col("n_round_up"), F.col("n_days")).alias("avg_horas_jugadas_ult_mes"),
@@ -212,7 +217,7 @@ def monthly_history(curated: DataFrame, run_date, min_hours: int = 5, months: in
 def serving_table(curated: DataFrame, run_date, min_hours: int = 5, months: int = 3) -> DataFrame:
     """The published 24-column board: ranking, hours measure, then the 12
     history slots, ordered by position (NULL last) then player."""
-    players = current_month_players(curated, run_date, min_hours)
+    players = current_month_players(curated, run_date, min_hours, with_days=True)
     board = rank_board(_scored_with_hours(players))
     history = monthly_history(curated, run_date, min_hours, months)
     return (

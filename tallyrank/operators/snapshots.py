@@ -105,41 +105,47 @@ def keep_eligible_rows(curated: DataFrame, run_date, min_hours: int = 5, key: st
 
 
 def current_month_players(
-    curated: DataFrame, run_date, min_hours: int = 5, key: str = "nickname"
+    curated: DataFrame, run_date, min_hours: int = 5, key: str = "nickname", with_days: bool = False
 ) -> DataFrame:
     """One row per eligible player from the current month's rows.
 
-    Carries the player's newest row (greatest date, then smallest position)
-    and, over their one-row-per-day history this month, the number of
-    days (`n_days`) and of days whose minutes passed 30 (`n_round_up`).
+    Carries the player's newest row (greatest date, then smallest position);
+    eligibility looks at every current-month row. With `with_days`, also the
+    number of days with rows (`n_days`) and of those days whose row (the
+    smallest position that day) passed minute 30 (`n_round_up`).
     Only current-month rows are read: an eligible player has a row this
     month, so their newest row up to the snapshot lies in it.
     """
     cur = filter_current_month(curated, run_date)
     carry = [c for c in curated.columns if c not in (key, "fecha_proceso")]
-    # One row per player and day (smallest position), remembering whether
-    # any of that day's rows reached the threshold.
-    daily = cur.groupBy(key, "fecha_proceso").agg(
-        F.min(F.struct(*[F.col(c) for c in carry])).alias("_day"),
-        F.max((whole_hours() >= F.lit(min_hours)).cast("int")).alias("_elig"),
-    ).select(key, "fecha_proceso", *[F.col(f"_day.{c}").alias(c) for c in carry], "_elig")
+    elig = (whole_hours() >= F.lit(min_hours)).cast("int")
+    if with_days:
+        # One row per player and day (smallest position), remembering whether
+        # any of that day's rows reached the threshold.
+        cur = cur.groupBy(key, "fecha_proceso").agg(
+            F.min(F.struct(*[F.col(c) for c in carry])).alias("_day"),
+            F.max(elig).alias("_elig"),
+        ).select(key, "fecha_proceso", *[F.col(f"_day.{c}").alias(c) for c in carry], "_elig")
+        elig = F.col("_elig")
     newest = F.min(
         F.struct(
             (-F.col("fecha_proceso")).alias("_o0"),
             *[F.col(c) for c in carry + ["fecha_proceso"]],
         )
     )
-    per_player = daily.groupBy(key).agg(
-        F.max("_elig").alias("_eligible"),
-        newest.alias("_row"),
-        F.count(F.lit(1)).alias("n_days"),
-        F.sum((F.col("minutes_played") > 30).cast("long")).alias("n_round_up"),
-    )
+    aggs = [F.max(elig).alias("_eligible"), newest.alias("_row")]
+    extra = []
+    if with_days:
+        aggs += [
+            F.count(F.lit(1)).alias("n_days"),
+            F.sum((F.col("minutes_played") > 30).cast("long")).alias("n_round_up"),
+        ]
+        extra = ["n_days", "n_round_up"]
+    per_player = cur.groupBy(key).agg(*aggs)
     return per_player.where(F.col("_eligible") == 1).select(
         F.col(key),
         *[F.col(f"_row.{c}").alias(c) for c in carry + ["fecha_proceso"]],
-        "n_days",
-        "n_round_up",
+        *extra,
     )
 
 

@@ -32,6 +32,20 @@ def check_schema(found: StructType, declared: StructType, name: str = "table") -
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread `df` over the cluster's cores when its scan yields fewer
+    splits than cores (a table stored as one small file), for scans followed
+    by CPU-heavy parsing. A table of many files already has at least that
+    many splits and is left as it is."""
+    sc = df.sparkSession.sparkContext
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    cores = sc.defaultParallelism
+    return df.repartition(cores) if splits < cores else df
+
+
 def scan_table(spark: SparkSession, path: str, schema: StructType, name: str | None = None) -> DataFrame:
     """Read a Parquet table under `schema`, in the declared column order,
     after checking that the stored columns and types match it."""
@@ -45,7 +59,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def scan_raw(spark: SparkSession, path: str) -> DataFrame:
-    return scan_table(spark, path, RAW_SCHEMA, "raw snapshots")
+    """Raw snapshots, spread over the cores for the text parsing that follows."""
+    return spread(scan_table(spark, path, RAW_SCHEMA, "raw snapshots"))
 
 
 def scan_curated(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ keyed by job name. Each statement reads views named after the tables
 
 from __future__ import annotations
 
-from tallyrank.plans import board_sql, raw_sql, states_sql
+from tallyrank.plans import board_sql, landing_sql, raw_sql, states_sql
 
 
 def reference_sql() -> dict[str, str]:
@@ -53,4 +53,6 @@ def reference_sql() -> dict[str, str]:
         "rerun_duplicates": raw_sql.RERUN_DUPLICATES_SQL,
         "nickname_collisions": raw_sql.NICKNAME_COLLISIONS_SQL,
         "archive_csv": raw_sql.ARCHIVE_CSV_SQL,
+        "page_manifest": landing_sql.PAGE_MANIFEST_SQL,
+        "audit_pages": landing_sql.AUDIT_PAGES_SQL,
     }

@@ -92,7 +92,7 @@ def _shingles(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, n
         yield n, hashes, text, np.searchsorted(text, np.arange(n + 1))
 
 
-def _set_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def set_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A hash of each whole shingle set; 0 for a text without words."""
     total = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(0x2545F4914F6CDD1D)))])
     size = np.diff(bounds).astype(np.uint64)
@@ -108,7 +108,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             joined = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (n, BANDS))
             for row in range(ROWS):
                 joined = mix(joined * np.uint64(0x9E3779B97F4A7C15) + signature[:, :, row])
-            keys.append(_set_keys(hashes, bounds))
+            keys.append(set_keys(hashes, bounds))
             bands.append(joined.view(np.int64))
         bands = np.concatenate(bands)
         offsets = pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32))
@@ -122,10 +122,10 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for _, hashes, text, bounds in _shingles(batch.column(0)):
             short = (hashes >> np.uint64(32)).astype("<u4")
             members = [np.sort(short[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(_set_keys(hashes, bounds)), pa.array(members, pa.binary())], ["shingles", "members"])
+            yield pa.RecordBatch.from_arrays([pa.array(set_keys(hashes, bounds)), pa.array(members, pa.binary())], ["shingles", "members"])
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def similar_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep pairs (a, b, members_a, members_b) whose sets are similar enough."""
     for batch in batches:
         keep = []
@@ -147,7 +147,7 @@ def _links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text").join(wanted, "row_key", "left_semi")
     members = stored(texts.select("text").mapInArrow(_shingle_sets, "shingles long, members binary").dropDuplicates(["shingles"]))
     left, right = (members.select(F.col("shingles").alias(x), F.col("members").alias(f"members_{x}")) for x in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "members_a", "members_b").mapInArrow(_similar, "a long, b long")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "members_a", "members_b").mapInArrow(similar_sets, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -143,3 +143,15 @@ def word_windows(hashes: np.ndarray, bounds: np.ndarray, size: int) -> Windows:
     order = np.argsort(joined[2], kind="stable")
     joined = [x[order] for x in joined]
     return Windows(mix(joined[0]), *joined[1:])
+
+
+def hash_windows(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every `size` consecutive bytes."""
+    n, hashes = len(data) - size + 1, []
+    for first in range(0, n, BLOCK_BYTES):
+        part = data[first : min(first + BLOCK_BYTES, n) + size - 1]
+        power, inverse = _power_tables(len(part) + 1)
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[part] * power[: len(part)], out=total[1:])
+        hashes.append(mix((total[size:] - total[:-size]) * inverse[: len(total) - size]))
+    return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)

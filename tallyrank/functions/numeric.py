@@ -23,8 +23,13 @@ def round_ratio(num: str | Column, den: str | Column, places: int = 2) -> Column
     d = _col(den).cast("long")
     scale = 10 ** places
     an, ad = F.abs(n), F.abs(d)
-    # (2 * scale * |n| + |d|) div (2 * |d|) is |n| / |d| rounded half up.
-    exact = F.call_function("div", an * (2 * scale) + ad, ad * 2)
+    # Whole part and remainder apart, in decimals wide enough for any counter:
+    # (2 * scale * rest + |d|) div (2 * |d|) is the fraction rounded half up.
+    wide = ad.cast("decimal(19,0)")
+    divisor = F.when(d != 0, ad)
+    rest = (an % divisor).cast("decimal(19,0)")
+    fraction = F.call_function("div", rest * (2 * scale) + wide, F.when(d != 0, wide * 2))
+    exact = F.call_function("div", an, divisor).cast("decimal(19,0)") * scale + fraction
     signed = F.when((n < 0) != (d < 0), -exact).otherwise(exact)
     return F.when((d == 0) | n.isNull() | d.isNull(), F.lit(None).cast("double")).otherwise(
         signed.cast("double") / F.lit(float(scale))

@@ -114,9 +114,9 @@ def typed_snapshots(raw: DataFrame, compat: bool = False) -> DataFrame:
 
 
 # Site formats of raw lines.
-_POSITION = r"^\d+$"
-_COUNTER = r"^-?\d{1,3}(\.\d{3})*$"
-_PERCENT = r"^\d+,\d{2}%$"
+_POSITION = r"^\d+\z"
+_COUNTER = r"^-?\d{1,3}(\.\d{3})*\z"
+_PERCENT = r"^\d+,\d{2}%\z"
 
 
 def _duration_pattern() -> str:
@@ -126,7 +126,7 @@ def _duration_pattern() -> str:
 
     d, h, m = part("día", "días"), part("hora", "horas"), part("minuto", "minutos")
     forms = [d, h, m, f"{d} y {h}", f"{d} y {m}", f"{h} y {m}", f"{d}, {h} y {m}"]
-    return "^(?:$|" + "|".join(f"(?:{f})" for f in forms) + ")$"
+    return r"^(?:\z|" + "|".join(f"(?:{f})" for f in forms) + r")\z"
 
 
 _DURATION = _duration_pattern()

@@ -211,7 +211,8 @@ def monthly_history(curated: DataFrame, run_date, min_hours: int = 5, months: in
         F.sum(F.when(F.col("slot") == k, F.coalesce(F.col(metric), F.lit(0.0))).otherwise(F.lit(0.0))).alias(name)
         for name, metric, k in HISTORY_SLOTS
     ]
-    return slots.groupBy("nombre_jugador").agg(*aggs)
+    players = current_month_players(curated, run_date, min_hours).select(F.col("nickname").alias("nombre_jugador"))
+    return slots.groupBy("nombre_jugador").agg(*aggs).join(players, "nombre_jugador", "left_semi")
 
 
 def serving_table(curated: DataFrame, run_date, min_hours: int = 5, months: int = 3) -> DataFrame:

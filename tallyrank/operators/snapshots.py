@@ -55,10 +55,10 @@ def dedupe_player_day(
 
 def latest_rows(curated: DataFrame, key: str = "nickname", date: str = "fecha_proceso") -> DataFrame:
     """Every row at each nickname's greatest date; rows sharing that date all
-    survive. `rank() == 1` plans as a window group limit, applied partially
-    before the shuffle."""
-    w = Window.partitionBy(key).orderBy(F.col(date).desc())
-    return curated.withColumn("_r", F.rank().over(w)).where(F.col("_r") == 1).drop("_r")
+    survive. The dates come from an aggregate, so a very common nickname is
+    reduced before the shuffle and its history never meets in one task."""
+    newest = curated.groupBy(key).agg(F.max(date).alias(date))
+    return curated.join(newest, [key, date], "left_semi").select(*curated.columns)
 
 
 def period_ends(curated: DataFrame, key: str = "nickname", date: str = "fecha_proceso") -> DataFrame:
@@ -110,7 +110,7 @@ def current_month_players(
     """One row per eligible player from the current month's rows.
 
     Carries the player's newest row (greatest date, then smallest position);
-    eligibility looks at every current-month row. With `with_days`, also the
+    eligibility looks at the current month's rows, one per day (the smallest position). With `with_days`, also the
     number of days with rows (`n_days`) and of those days whose row (the
     smallest position that day) passed minute 30 (`n_round_up`).
     Only current-month rows are read: an eligible player has a row this
@@ -118,15 +118,12 @@ def current_month_players(
     """
     cur = filter_current_month(curated, run_date)
     carry = [c for c in curated.columns if c not in (key, "fecha_proceso")]
+    # One row per player and day (smallest position) first; the threshold
+    # looks at these rows only.
+    cur = cur.groupBy(key, "fecha_proceso").agg(F.min(F.struct(*[F.col(c) for c in carry])).alias("_day")).select(
+        key, "fecha_proceso", *[F.col(f"_day.{c}").alias(c) for c in carry]
+    )
     elig = (whole_hours() >= F.lit(min_hours)).cast("int")
-    if with_days:
-        # One row per player and day (smallest position), remembering whether
-        # any of that day's rows reached the threshold.
-        cur = cur.groupBy(key, "fecha_proceso").agg(
-            F.min(F.struct(*[F.col(c) for c in carry])).alias("_day"),
-            F.max(elig).alias("_elig"),
-        ).select(key, "fecha_proceso", *[F.col(f"_day.{c}").alias(c) for c in carry], "_elig")
-        elig = F.col("_elig")
     newest = F.min(
         F.struct(
             (-F.col("fecha_proceso")).alias("_o0"),
@@ -249,33 +246,10 @@ def monthly_active_players(curated: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_active_players(
-    curated: DataFrame, rsd: float = 0.01, exact_below: int = 20000
-) -> DataFrame:
-    """Estimated distinct nicknames per month with HyperLogLog++.
-
-    Months whose estimate is under `exact_below` are recounted exactly; only
-    their (few) rows take part in that second, small aggregation, so small
-    months are exact and large ones stay one sketch per month.
-    """
+def approx_monthly_active_players(curated: DataFrame, precision: int = 17) -> DataFrame:
+    """Estimated distinct nicknames per month, from one sketch of 2^precision
+    registers for each month; at 17 the error stays well below 2%."""
     months = curated.select(period("fecha_proceso").alias("periodo"), "nickname")
-    approx = months.groupBy("periodo").agg(F.approx_count_distinct("nickname", rsd).alias("approx"))
-    small = approx.where(F.col("approx") < exact_below).select("periodo")
-    exact = (
-        months.join(F.broadcast(small), "periodo", "left_semi")
-        .groupBy("periodo", "nickname")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("periodo")
-        .agg(F.count(F.lit(1)).alias("exact"))
+    return months.groupBy("periodo").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("nickname", F.lit(precision))).alias("approx_players")
     )
-    return approx.join(exact, "periodo", "left").select(
-        "periodo", F.coalesce(F.col("exact"), F.col("approx")).cast("long").alias("approx_players")
-    )
-
-
-def add_period_column(df: DataFrame, date: str = "fecha_proceso") -> DataFrame:
-    return df.withColumn("periodo", period(date))
-
-
-def curated_columns(df: DataFrame) -> DataFrame:
-    return df.select(*CURATED_COLUMNS)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyrank.functions.calendar import snapshot_day
 from tallyrank.operators import changes, cleaning, ranking
 from tallyrank.operators import pages as pg
-from tallyrank.schemas import CURATED_SCHEMA, RAW_SCHEMA, SERVING_SCHEMA
+from tallyrank.schemas import CURATED_SCHEMA, SERVING_SCHEMA
 from tallyrank.sources import storage
 
 
@@ -47,18 +47,8 @@ def run_daily(spark: SparkSession, pages: DataFrame, tables: BoardTables, run_da
     audit = pg.audit_pages(day_pages, counted)
     rows = pg.extract_table_rows(day_pages, audit, counted)
 
-    # Reports of bad pages and short rows, kept per snapshot date.
-    storage.write_partitioned(
-        pg.failed_pages(audit).withColumn("report", F.lit("page")).select(
-            "fecha_proceso", "page_no", F.lit(None).cast("int").alias("row_no"), "verdict", "report"
-        ).unionByName(
-            pg.short_rows(rows).select(
-                "fecha_proceso", "page_no", "row_no", F.lit("short_row").alias("verdict"),
-                F.lit("row").alias("report"),
-            )
-        ),
-        tables.reports,
-    )
+    # What keeps the snapshot from loading; a later good run clears it.
+    storage.replace_date(pg.page_problems(day_pages), tables.reports, str(snap))
     loadable = pg.loadable_dates(audit, rows).where(F.col("fecha_proceso") == str(snap))
     if loadable.isEmpty():
         history = storage.read_partitioned(spark, tables.curated, CURATED_SCHEMA)
@@ -79,7 +69,3 @@ def run_daily(spark: SparkSession, pages: DataFrame, tables: BoardTables, run_da
     curated = storage.read_partitioned(spark, tables.curated, CURATED_SCHEMA)
     storage.publish(ranking.serving_table(curated, run_date), tables.serving)
     return storage.read_published(spark, tables.serving, SERVING_SCHEMA)
-
-
-def read_raw(spark: SparkSession, tables: BoardTables) -> DataFrame:
-    return storage.read_partitioned(spark, tables.raw, RAW_SCHEMA)

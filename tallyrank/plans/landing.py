@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrank.operators import pages as pg
-from tallyrank.sources.tables import board_pages
+from tallyrank.sources.tables import board_pages, scan_pages, table_path
 
 
 def page_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,3 +47,10 @@ def ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed pages to raw snapshot rows for every snapshot that passes the
     audit."""
     return pg.ingest_pages(board_pages(spark, tables_dir))
+
+
+def failed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed page that keeps its snapshot from loading, failed first
+    pages included, so that no day disappears silently."""
+    landed = scan_pages(spark, table_path(tables_dir, "landed_pages"))
+    return pg.page_problems(board_pages(spark, tables_dir).unionByName(landed))

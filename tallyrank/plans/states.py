@@ -3,11 +3,12 @@ per-player histories and monthly activity."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tallyrank.operators import metrics, snapshots
 from tallyrank.plans.board import _run_date
-from tallyrank.sources.tables import player_states
+from tallyrank.sources.tables import board_snapshots, player_states
 
 
 def scan_player_states(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +88,28 @@ def monthly_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_monthly_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct players per month, exact for small months."""
     return snapshots.approx_monthly_active_players(player_states(spark, tables_dir))
+
+
+def player_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last snapshot date of every nickname in the curated and raw tables."""
+    raw = board_snapshots(spark, tables_dir).select(F.col("cs_nick").alias("nickname"), F.col("fecha_proceso").try_cast("int"))
+    seen = player_states(spark, tables_dir).select("nickname", "fecha_proceso").unionByName(raw)
+    return seen.groupBy("nickname").agg(F.min("fecha_proceso").alias("first_fecha"), F.max("fecha_proceso").alias("last_fecha"))
+
+
+def session_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between a player's consecutive recorded dates, and how many of them have no row of any player."""
+    dates = player_states(spark, tables_dir).select("nickname", "fecha_proceso").distinct()
+    day = F.to_date(F.col("fecha_proceso").cast("string"), "yyyyMMdd")
+    recorded = dates.select("fecha_proceso").distinct()
+    numbered = recorded.withColumn("recorded_days", F.row_number().over(Window.orderBy("fecha_proceso")))
+    own = Window.partitionBy("nickname").orderBy("fecha_proceso")
+    gaps = (
+        dates.join(numbered, "fecha_proceso")
+        .withColumn("previous_fecha", F.lag("fecha_proceso").over(own))
+        .withColumn("between", F.col("recorded_days") - F.lag("recorded_days").over(own) - 1)
+        .withColumn("gap_days", F.datediff(day, F.to_date(F.col("previous_fecha").cast("string"), "yyyyMMdd")).cast("long"))
+    )
+    return gaps.where("previous_fecha is not null").select(
+        "nickname", "fecha_proceso", "previous_fecha", "gap_days", (F.col("gap_days") - 1 - F.col("between")).cast("long").alias("unrecorded_days")
+    )

@@ -27,7 +27,7 @@ def test_archive_round_trip_is_exact(spark, workdir):
     assert sorted(back.collect()) == sorted(raw.collect())
     files = [f for _, _, fs in os.walk(workdir) for f in fs if f.endswith(".csv")]
     assert len(files) == 2
-    assert os.path.isdir(os.path.join(workdir, "year=2025", "month=05", "fecha=20250522"))
+    assert os.path.isfile(os.path.join(workdir, "2025", "05", "20250522.csv"))
     with open(next(os.path.join(r, f) for r, _, fs in os.walk(workdir) for f in fs if f.endswith(".csv"))) as fh:
         assert fh.readline().rstrip("\n") == "|".join(RAW_SCHEMA.fieldNames())
 

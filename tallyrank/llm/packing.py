@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from tallyrank.llm.storage import stored
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Token ids of this many distinct words are remembered by a worker before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 #: Pieces of one length are ranked in this many independent groups.
 RANK_GROUPS = 256
 
@@ -47,11 +49,22 @@ class WordTokenizer:
         words = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
-        new = list(set().union(*words).difference(self.known))
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+        new = set(filterfalse(self.known.__contains__, chain.from_iterable(words)))
+        parts = {word: self.parts(word) for word in new}
+        stems = list(filterfalse(self.known.__contains__, set(chain.from_iterable(parts.values()))))
+        for stem, encoded in zip(stems, self.tokenizer.encode_batch_fast(stems, add_special_tokens=False)):
+            self.known[stem] = array("I", encoded.ids).tobytes()
+        for word, (stem, mark) in parts.items():
+            self.known[word] = self.known[stem] + self.known[mark]
         return [b"".join(map(self.known.__getitem__, each)) for each in words]
 
+    @staticmethod
+    def parts(word: str) -> tuple[str, str]:
+        """The word in lower case, and the full stop or comma after its last letter: these are tokens of their own."""
+        cut = len(word) - (word[-1] in ".," and word[-2:-1].isalpha())
+        stem = word[:cut]
+        return stem.lower() if stem.isascii() else stem, word[cut:]
+
 
 @lru_cache(1)
 def _tokenizer(path: str) -> WordTokenizer:

@@ -27,7 +27,7 @@ from tallyrank.llm.text import find_words, text_blocks, word_windows
 PHRASE_WORDS = 13
 #: Characters of benchmark text that one search pass handles.
 BLOCK_CHARS = 16_000_000
-SHARD_BYTES = 1 << 23
+SHARD_BYTES = 1 << 22
 SAMPLE_EVERY = 8
 
 

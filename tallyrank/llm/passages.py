@@ -4,7 +4,7 @@ A passage is any string of 100 bytes. Every such window has an anchor, the
 32 bytes in it with the smallest hash, so equal windows have equal anchors
 wherever they are. Windows in a row with one anchor form a stretch of text. Only
 stretches whose anchor occurs twice can hold a repeated window. Equal stretches
-are settled by their first occurrence; different ones with the same anchor are
+are told by their hashes and settled by their first occurrence; different ones with the same anchor are
 sorted together by their suffixes, where equal windows become neighbours.
 An anchor with very many different stretches is settled window by window
 instead, by hash, so no task has to hold them all.
@@ -12,7 +12,6 @@ instead, by hash, so no task has to hold them all.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.llm.storage import stored
-from tallyrank.llm.text import hash_windows, text_blocks
+from tallyrank.llm.text import hash_spans, hash_windows, text_blocks
 
 WINDOW, ANCHOR = 100, 32
 #: Different stretches of one anchor that are sorted together at most.
 LARGEST_GROUP = 10_000
 SORT_BYTES = 1 << 20
+#: Texts are hashed in blocks whose arrays fit a processor's cache.
+HASHED_BYTES = 1 << 17
 SPAN = "row_key long, first long, last long"
+#: `place` holds the first byte of a stretch and, in its lowest bits, the length, which is below 2 * WINDOW.
+STRETCH_NAMES = ["anchor", "content", "doc_id", "place", "row_key"]
+STRETCH = ", ".join(f"{name} long" for name in STRETCH_NAMES)
+LENGTH_BITS = 8
+#: Stands for a null doc_id, after all others.
+NO_ID = (1 << 63) - 1
 
 
 def _ranks(data: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
@@ -50,8 +57,10 @@ def _ranks(data: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def suffix_order(data: np.ndarray, depth: int = WINDOW) -> np.ndarray:
-    """All suffixes of `data`, sorted by their first `depth` bytes at least; the last byte must be 0.
+def suffix_order(data: np.ndarray, wanted: np.ndarray | None = None, depth: int = WINDOW) -> np.ndarray:
+    """Suffixes of `data`, sorted by their first `depth` bytes at least; the last byte must be 0.
+
+    With `wanted`, a mask, these suffixes and those that give them their place; else all.
 
     Only suffixes that are smaller than their successor are compared. Reading
     the buckets of first bytes from small to large then puts every other suffix
@@ -64,6 +73,13 @@ def suffix_order(data: np.ndarray, depth: int = WINDOW) -> np.ndarray:
     inner = following < n - 1
     smaller[inner] = data[following[inner]] < data[following[inner] + 1]
     direct = np.flatnonzero(smaller)
+    if wanted is None:
+        use = np.ones(n, bool)
+    else:
+        # Each wanted suffix needs those after it, as far as the next one that is sorted directly.
+        until = direct[np.searchsorted(direct, np.arange(n))]
+        use = np.maximum.accumulate(np.where(wanted, until, -1)) >= np.arange(n)
+    direct = direct[use[direct]]
     direct = direct[_ranks(data, direct, depth)]
     cuts = np.searchsorted(data[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
@@ -78,7 +94,7 @@ def suffix_order(data: np.ndarray, depth: int = WINDOW) -> np.ndarray:
                 part, ready = ready, None
             order.append(part)
             before = part[part > 0] - 1
-            before = before[~smaller[before]]
+            before = before[use[before] & ~smaller[before]]
             if len(before):
                 before = before[np.argsort(data[before], kind="stable")]
                 values, first = np.unique(data[before], return_index=True)
@@ -121,32 +137,63 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return hashes[anchor[first[use]]], first[use], last[use]
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row_key, text) to (row_key, anchor)."""
+def _stretch_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row_key, doc_id, text) to the hashes and the place of each stretch."""
     for batch in batches:
-        keys = batch.column(0).to_numpy()
-        for block in text_blocks(batch.column(1)):
-            anchor, first, _ = stretches(block.data, block.offsets)
+        keys, ids = batch.column(0).to_numpy(), batch.column(1).fill_null(NO_ID).to_numpy()
+        for block in text_blocks(batch.column(2), HASHED_BYTES):
+            anchor, first, last = stretches(block.data, block.offsets)
             text = np.searchsorted(block.offsets, first, "right") - 1
-            yield pa.RecordBatch.from_arrays([pa.array(keys[block.first + text]), pa.array(anchor.view(np.int64))], ["row_key", "anchor"])
+            place = (first - block.offsets[text] << LENGTH_BITS) | (last - first)
+            content = hash_spans(block.data, first, last)
+            columns = [anchor.view(np.int64), content.view(np.int64), ids[block.first + text], place, keys[block.first + text]]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], STRETCH_NAMES)
 
 
-def _marked_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row_key, doc_id, text, anchors) to the stretches with one of these anchors."""
-    names = ["anchor", "content", "doc_id", "row_key", "first", "text"]
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted stretches, those that repeat the first of equal ones, and the first ones that others share an anchor with.
+
+    A repeated one has no anchor in the result. Stretches of the first and the
+    last anchor of a task are all returned, since other tasks may hold more.
+    """
+
+    def batch_of(rows: np.ndarray, repeats: bool) -> pa.RecordBatch:
+        columns = [pa.array(x) for x in rows]
+        if repeats:
+            columns[:2] = [pa.nulls(rows.shape[1], pa.int64())] * 2
+        return pa.RecordBatch.from_arrays(columns, STRETCH_NAMES)
+
+    held, shared, edge = np.zeros((5, 0), np.int64), False, None
     for batch in batches:
-        keys, ids, marks = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
-        for block in text_blocks(batch.column(2)):
-            wanted = marks.slice(block.first, block.last - block.first)
-            wanted = np.unique(wanted.flatten().to_numpy().view(np.uint64))
-            anchor, first, last = stretches(block.data, block.offsets)
-            use = np.isin(anchor, wanted)
-            anchor, first, last = anchor[use], first[use], last[use]
-            text = np.searchsorted(block.offsets, first, "right") - 1
-            parts = [block.data[a:b].tobytes() for a, b in zip(first, last)]
-            content = [int.from_bytes(hashlib.blake2b(x, digest_size=8).digest(), "little", signed=True) for x in parts]
-            columns = [anchor.view(np.int64), np.array(content, np.int64), ids[block.first + text], keys[block.first + text], first - block.offsets[text]]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(parts, pa.binary())], names)
+        if not len(batch):
+            continue
+        # The newest first stretch comes again, to compare what follows with it.
+        rows = np.concatenate([held, np.stack([x.to_numpy() for x in batch.columns])], axis=1)
+        edge = rows[0, 0] if edge is None else edge
+        fresh = np.ones(rows.shape[1], bool)
+        fresh[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)
+        head = np.maximum.accumulate(np.where(fresh, np.arange(len(fresh)), 0))
+        repeats = (rows[2:4] != rows[2:4, head]).any(axis=0)
+        yield batch_of(rows[:, repeats], True)
+        heads = rows[:, ~repeats]
+        same = heads[0, 1:] == heads[0, :-1]
+        use = np.append(same, False) | np.append(shared, same) | (heads[0] == edge)
+        yield batch_of(heads[:, :-1][:, use[:-1]], False)
+        held, shared = heads[:, -1:], use[-1]
+    yield batch_of(held, False)
+
+
+def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row_key, doc_id, text, wanted) to the texts of the wanted stretches."""
+    for batch in batches:
+        for row_key, doc_id, text, wanted in zip(*(column.to_pylist() for column in batch.columns)):
+            text, rows = text.encode(), []
+            for each in wanted:
+                first, length = divmod(each["place"], 1 << LENGTH_BITS)
+                rows.append((each["anchor"], each["different"], NO_ID if doc_id is None else doc_id, row_key, first, text[first : first + length]))
+            columns = list(zip(*rows))
+            arrays = [pa.array(x, pa.int64()) for x in columns[:5]] + [pa.array(columns[5], pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, ["anchor", "different", "doc_id", "row_key", "first", "text"])
 
 
 def _later_windows(rows: list[tuple]) -> list[tuple[int, int, int]]:
@@ -155,8 +202,9 @@ def _later_windows(rows: list[tuple]) -> list[tuple[int, int, int]]:
     begin = np.cumsum(lengths) - lengths
     data = np.frombuffer(b"".join(row[3] + b"\0" for row in rows), np.uint8)
     owner = np.repeat(np.arange(len(rows)), lengths)
-    order = suffix_order(data)
-    order = order[order + WINDOW < begin[owner[order]] + lengths[owner[order]]]
+    whole = np.arange(len(data)) + WINDOW < (begin + lengths)[owner]
+    order = suffix_order(data, whole)
+    order = order[whole[order]]
     group = np.cumsum(common_prefixes(data, order) < WINDOW)
     doc_id, first = (np.array([row[k] for row in rows], np.int64)[owner[order]] for k in (0, 2))
     start = first + order - begin[owner[order]]
@@ -205,28 +253,32 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["window", "doc_id", "row_key", "first"])
 
 
-def _but_first(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The first place (doc_id, first) of each key, and all rows that come later."""
-    heads = stored(rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "first")).alias("head")))
-    return heads, rows.join(heads, keys).where(F.struct("doc_id", "first") > F.col("head"))
-
-
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Byte spans (row_key, first, last) of `docs` (row_key, doc_id, text) that repeat earlier windows; they may overlap."""
-    anchors = stored(docs.select("row_key", "text").mapInArrow(_anchors, "row_key long, anchor long"))
-    repeated = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
-    marks = stored(anchors.join(repeated, "anchor").groupBy("row_key").agg(F.collect_set("anchor").alias("anchors")))
-    schema = "anchor long, content long, doc_id long, row_key long, first long, text binary"
-    found = stored(docs.select("row_key", "doc_id", "text").join(marks, "row_key").mapInArrow(_marked_stretches, schema))
-    heads, copies = _but_first(found.select("anchor", "content", "doc_id", "row_key", "first", F.length("text").alias("length")), ["anchor", "content"])
-    spans = copies.select("row_key", "first", (F.col("first") + F.col("length")).alias("last"))
-    groups = stored(heads.groupBy("anchor").agg(F.count("*").alias("different")).where("different > 1"))
-    wanted = stored(heads.join(groups, "anchor").select("anchor", "content", "head.doc_id", "head.first", "different"))
-    texts = found.join(wanted, ["anchor", "content", "doc_id", "first"])
-    small = texts.where(F.col("different") <= LARGEST_GROUP).drop("different", "content")
+    """Byte spans (row_key, first, last) of `docs` (row_key, doc_id, text) that repeat earlier windows; they may overlap.
+
+    Hashes of all stretches are sorted over the cluster, equal ones by their
+    place in the corpus, so a passage that very many documents share spreads
+    over many tasks. Only different stretches with one anchor travel as text.
+    """
+    hashes = docs.mapInArrow(_stretch_hashes, STRETCH)
+    found = stored(hashes.repartitionByRange(*STRETCH_NAMES).sortWithinPartitions(*STRETCH_NAMES).mapInArrow(_settle, STRETCH))
+    heads = found.where("anchor IS NOT NULL")
+    contents = stored(heads.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "place")).alias("head"), F.count("*").alias("n")))
+    apart = heads.join(contents.where("n > 1"), ["anchor", "content"]).where(F.struct("doc_id", "place") > F.col("head"))
+    repeats = found.where("anchor IS NULL").select("row_key", "place").unionByName(apart.select("row_key", "place"))
+    first = F.shiftright("place", LENGTH_BITS)
+    spans = repeats.select("row_key", first.alias("first"), (first + F.col("place").bitwiseAND((1 << LENGTH_BITS) - 1)).alias("last"))
+
+    groups = contents.groupBy("anchor").agg(F.count("*").alias("different")).where("different > 1")
+    wanted = heads.join(contents.join(groups, "anchor").drop("n"), ["anchor", "content"]).where(F.struct("doc_id", "place") == F.col("head"))
+    wanted = stored(wanted.groupBy("row_key").agg(F.collect_set(F.struct("anchor", "place", "different")).alias("wanted")))
+    texts = docs.join(wanted, "row_key").select("row_key", "doc_id", "text", "wanted")
+    texts = texts.mapInArrow(_cut_stretches, "anchor long, different long, doc_id long, row_key long, first long, text binary")
+    small = texts.where(F.col("different") <= LARGEST_GROUP).drop("different")
     spans = spans.unionByName(small.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_groups, SPAN))
     windows = texts.where(F.col("different") > LARGEST_GROUP).mapInArrow(_windows, "window long, doc_id long, row_key long, first long")
-    later = _but_first(stored(windows), ["window"])[1]
+    earliest = windows.groupBy("window").agg(F.min(F.struct("doc_id", "first")).alias("head"))
+    later = windows.join(earliest, "window").where(F.struct("doc_id", "first") > F.col("head"))
     return spans.unionByName(later.select("row_key", "first", (F.col("first") + WINDOW).alias("last")))
 
 
@@ -238,8 +290,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts count as empty, null ids come last, and rows that agree in doc_id and
     text have the same result.
     """
-    own = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), "text")
-    spans = stored(repeated_spans(own).groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
+    own = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long"), "text")
+    spans = repeated_spans(own).groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -258,8 +310,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             counts = [pa.array(x, pa.int64()) for x in (sizes, removed, runs)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *counts, pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row_key")).join(spans, "row_key", "left")
-    return rows.select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return own.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:

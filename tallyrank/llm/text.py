@@ -82,7 +82,7 @@ def _power_tables(size: int) -> list[np.ndarray]:
 
 
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of `data[start[i]:end[i]]` for spans that are in order and do not overlap."""
+    """Hash of `data[start[i]:end[i]]` for spans whose starts and ends are both in order."""
     hashes = np.empty(len(start), np.uint64)
     i = 0
     while i < len(start):

@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.llm.storage import stored
-from tallyrank.llm.text import hash_spans, hash_windows, text_blocks
+from tallyrank.llm.text import Block, hash_spans, hash_windows, text_blocks
 
 WINDOW, ANCHOR = 100, 32
 #: Different stretches of one anchor that are sorted together at most.
@@ -183,17 +184,29 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield batch_of(held, False)
 
 
+def _listed(column: pa.Array, block: Block, *names: str) -> tuple[np.ndarray, ...]:
+    """A column with a list of structs for each text of a block: the text of each struct, then its fields."""
+    column = column.slice(block.first, block.last - block.first)
+    counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
+    fields = column.flatten()
+    return np.repeat(np.arange(len(counts)), counts), *(fields.field(name).to_numpy() for name in names)
+
+
+def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+
+
 def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(row_key, doc_id, text, wanted) to the texts of the wanted stretches."""
     for batch in batches:
-        for row_key, doc_id, text, wanted in zip(*(column.to_pylist() for column in batch.columns)):
-            text, rows = text.encode(), []
-            for each in wanted:
-                first, length = divmod(each["place"], 1 << LENGTH_BITS)
-                rows.append((each["anchor"], each["different"], NO_ID if doc_id is None else doc_id, row_key, first, text[first : first + length]))
-            columns = list(zip(*rows))
-            arrays = [pa.array(x, pa.int64()) for x in columns[:5]] + [pa.array(columns[5], pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, ["anchor", "different", "doc_id", "row_key", "first", "text"])
+        keys, ids = batch.column(0).to_numpy(), batch.column(1).fill_null(NO_ID).to_numpy()
+        for block in text_blocks(batch.column(2)):
+            text, anchor, different, place = _listed(batch.column(3), block, "anchor", "different", "place")
+            first, length = place >> LENGTH_BITS, place & (1 << LENGTH_BITS) - 1
+            offsets = np.concatenate([[0], np.cumsum(length)])
+            at = np.repeat(block.offsets[text] + first - offsets[:-1], length) + np.arange(offsets[-1])
+            columns = [pa.array(x) for x in (anchor, different, ids[block.first + text], keys[block.first + text], first)]
+            yield pa.RecordBatch.from_arrays([*columns, _binary(block.data[at], offsets)], ["anchor", "different", "doc_id", "row_key", "first", "text"])
 
 
 def _later_windows(rows: list[tuple]) -> list[tuple[int, int, int]]:
@@ -294,21 +307,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spans = repeated_spans(own).groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
         for batch in batches:
-            sizes, removed, runs, kept = [], [], [], []
-            for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                text, parts, at, n = (text or "").encode(), [], 0, 0
-                for first, last in sorted((x["first"], x["last"]) for x in found or []):
-                    if first > at or not n:
-                        parts, n = [*parts, text[at:first]], n + 1
-                    at = max(at, last)
-                parts.append(text[at:])
-                kept.append(b"".join(parts))
-                sizes.append(len(text))
-                removed.append(len(text) - len(kept[-1]))
-                runs.append(n)
-            counts = [pa.array(x, pa.int64()) for x in (sizes, removed, runs)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *counts, pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            for block in text_blocks(batch.column(1)):
+                text, first, last = _listed(batch.column(2), block, "first", "last")
+                begin, n = block.offsets[text], len(block.data)
+                depth = np.bincount(begin + first, minlength=n + 1) - np.bincount(begin + last, minlength=n + 1)
+                removed = np.cumsum(depth)[:n] > 0
+                starts = removed & ~np.append(False, removed)[:n]
+                edges = block.offsets[block.offsets < n]
+                starts[edges] = removed[edges]
+                gone, runs = (np.concatenate([[0], np.cumsum(x)])[block.offsets] for x in (removed, starts))
+                counts = [pa.array(np.diff(x)) for x in (block.offsets, gone, runs)]
+                ids = batch.column(0).slice(block.first, block.last - block.first)
+                yield pa.RecordBatch.from_arrays([ids, *counts, _binary(block.data[~removed], block.offsets - gone)], names)
 
     return own.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

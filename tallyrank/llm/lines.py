@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.llm.near import SHINGLE_WORDS, set_keys, similar_sets
 from tallyrank.llm.storage import stored
-from tallyrank.llm.text import Block, find_words, text_blocks, word_windows
+from tallyrank.llm.text import HASHED_BYTES, Block, find_words, text_blocks, word_windows
 
 COUNT_BITS = 17
 #: Similarity in tenths, so that bounds are exact in whole numbers.
@@ -37,43 +37,45 @@ def line_block(block: Block) -> tuple[Block, np.ndarray]:
     return Block(0, len(offsets) - 1, block.data, offsets), begins
 
 
-def line_shingles(lines: Block, rarity: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each line in order of `rarity` (else of hash), the line of each, and where lines begin."""
+def line_shingles(lines: Block, ranks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of each line in order of `ranks` (else of hash), the line of each, and where lines begin."""
     words = find_words(lines)
     windows = word_windows(words.hashes, words.bounds, SHINGLE_WORDS)
-    order = np.lexsort((windows.hashes, windows.text))
+    place = windows.text
+    if ranks is not None:
+        place = (place << COUNT_BITS) | ranks[windows.hashes >> np.uint64(64 - COUNT_BITS)]
+    order = np.lexsort((windows.hashes, place))
     hashes, line = windows.hashes[order], windows.text[order]
     fresh = np.ones(len(hashes), bool)
     fresh[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
     hashes, line = hashes[fresh], line[fresh]
-    if rarity is not None:
-        order = np.lexsort((hashes, rarity[hashes >> np.uint64(64 - COUNT_BITS)], line))
-        hashes = hashes[order]
     return hashes, line, np.searchsorted(line, np.arange(lines.last + 1))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1 << COUNT_BITS, np.int64)
     for batch in batches:
-        for block in text_blocks(batch.column(0)):
+        for block in text_blocks(batch.column(0), HASHED_BYTES):
             hashes = line_shingles(line_block(block)[0])[0]
             total += np.bincount((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
     cells = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
 
-def shingle_counts(docs: DataFrame) -> np.ndarray:
-    """How many lines hold shingles of each hash range, for a fixed number of ranges."""
+def shingle_ranks(docs: DataFrame) -> np.ndarray:
+    """The rank of each hash range, rare ones first, by how many lines hold its shingles; the number of ranges is fixed."""
     total = np.zeros(1 << COUNT_BITS, np.int64)
     found = docs.select("text").mapInArrow(_count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     total[found.column("cell").to_numpy()] = found.column("n").to_numpy()
-    return total
+    ranks = np.empty_like(total)
+    ranks[np.argsort(total, kind="stable")] = np.arange(len(total))
+    return ranks
 
 
 def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(text) to (shingles, members) for every line."""
     for batch in batches:
-        for block in text_blocks(batch.column(0)):
+        for block in text_blocks(batch.column(0), HASHED_BYTES):
             lines = line_block(block)[0]
             hashes, _, bounds = line_shingles(lines)
             short = (hashes >> np.uint64(32)).astype("<u4")
@@ -88,14 +90,14 @@ def read_lines(docs: DataFrame) -> DataFrame:
 
     `row` tells rows of `docs` apart, `row_key` is a hash of doc_id and text.
     """
-    rarity = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs))
+    ranks = docs.sparkSession.sparkContext.broadcast(shingle_ranks(docs))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for block in text_blocks(batch.column(2)):
+            for block in text_blocks(batch.column(2), HASHED_BYTES):
                 lines, begins = line_block(block)
-                hashes, line, bounds = line_shingles(lines, rarity.value)
+                hashes, line, bounds = line_shingles(lines, ranks.value)
                 size = np.diff(bounds)
                 text = np.minimum(np.searchsorted(begins, np.arange(len(size)), "right") - 1, block.last - block.first - 1)
                 wordless = np.setdiff1d(np.arange(block.last - block.first), text[size > 0])

@@ -21,14 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.llm.storage import stored
-from tallyrank.llm.text import Block, hash_spans, hash_windows, text_blocks
+from tallyrank.llm.text import HASHED_BYTES, Block, hash_spans, hash_windows, text_blocks
 
 WINDOW, ANCHOR = 100, 32
 #: Different stretches of one anchor that are sorted together at most.
 LARGEST_GROUP = 10_000
 SORT_BYTES = 1 << 20
-#: Texts are hashed in blocks whose arrays fit a processor's cache.
-HASHED_BYTES = 1 << 17
 SPAN = "row_key long, first long, last long"
 #: `place` holds the first byte of a stretch and, in its lowest bits, the length, which is below 2 * WINDOW.
 STRETCH_NAMES = ["anchor", "content", "doc_id", "place", "row_key"]

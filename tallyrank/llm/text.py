@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+#: Smaller blocks, whose arrays fit a processor's cache, for work that only hashes and sorts.
+HASHED_BYTES = 1 << 17
 
 #: A-Z to a-z, every other byte unchanged.
 LOWER = np.arange(256, dtype=np.uint8)

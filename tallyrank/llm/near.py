@@ -140,7 +140,10 @@ def _links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Verified links between different shingle sets."""
     heads = sketches.where("shingles != 0").groupBy("shingles").agg(F.min("row_key").alias("row_key"))
     sets = stored(sketches.join(heads, ["shingles", "row_key"]).dropDuplicates(["shingles"]).select("shingles", F.explode("bands").alias("band")))
-    ends = sets.groupBy("band").agg(F.min("shingles").alias("low"), F.max("shingles").alias("high")).where("low < high")
+    # Each band puts sets in an order of its own, so those between the ends of one bucket are compared in others.
+    mixed = F.col("shingles").bitwiseXOR(F.col("band"))
+    ends = sets.groupBy("band").agg(F.min(mixed).alias("low"), F.max(mixed).alias("high")).where("low < high")
+    ends = ends.select("band", *(F.col(end).bitwiseXOR(F.col("band")).alias(end) for end in ("low", "high")))
     near = sets.join(stored(ends), "band").select("shingles", F.explode(F.array("low", "high")).alias("end")).where("shingles != end")
     pairs = stored(near.select(F.least("shingles", "end").alias("a"), F.greatest("shingles", "end").alias("b")).distinct())
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("shingles")).distinct().join(heads, "shingles").select("row_key").distinct())

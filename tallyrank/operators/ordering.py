@@ -106,6 +106,23 @@ def rank_desc(
     return ranked.select(*df.columns, out).unionByName(unscored.select(*df.columns, out))
 
 
+def number_in_order(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
+    """Add `out` = place of each row in the order of `keys`, from 0.
+
+    Rows are sorted in ranges of the keys, and each range is numbered on from
+    those before it. The sorted rows are pinned, so all passes see one order.
+    """
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # The row number within a partition is in the lower 33 bits.
+    placed = pin(ordered.withColumn("_id", F.monotonically_increasing_id())).withColumn("_range", F.shiftright("_id", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_range").agg(F.count("*").alias("_size"))
+    # One row for each range.
+    offsets = F.broadcast(sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before")))
+    inside = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(offsets, "_range").select(*df.columns, (F.col("_before") + inside).cast("long").alias(out))
+
+
 def running_offsets(
     df: DataFrame,
     group: Sequence[str],

@@ -1,0 +1,45 @@
+"""Recovery after an outage: every landed snapshot to the published board in one run.
+
+1. publish the report of all pages that keep a snapshot from loading;
+2. replace each loaded date in the raw table and in the CSV archive;
+3. publish the change log of the raw table: rows whose counter state is neither
+   in the curated history nor on an earlier date;
+4. publish the serving table over the history and that change log.
+
+The change log is worked out anew from the raw table on each run and becomes
+visible as one complete version. So a run that is repeated, or resumed after a
+stop anywhere, leaves the same tables, and a date that loads late corrects the
+rows of all dates after it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyrank.operators import changes, cleaning, ranking
+from tallyrank.operators import pages as pg
+from tallyrank.operators.ordering import pin
+from tallyrank.plans.daily import BoardTables
+from tallyrank.schemas import CURATED_SCHEMA, RAW_SCHEMA, SERVING_SCHEMA
+from tallyrank.sources import storage
+
+
+def run_catch_up(spark: SparkSession, pages: DataFrame, tables: BoardTables, change_log: str, run_date) -> DataFrame:
+    """Bring all of `pages` through every table and return the published board.
+
+    `tables.curated` is the history before the outage and is only read; the
+    rows curated since are published at `change_log`.
+    """
+    storage.publish(pg.page_problems(pages), tables.reports)
+
+    lines = pin(pg.load_snapshots(pages)[0])
+    storage.write_partitioned(lines, tables.raw)
+    storage.archive_csv(lines, tables.archive)
+
+    history = storage.read_partitioned(spark, tables.curated, CURATED_SCHEMA)
+    typed = cleaning.typed_snapshots(storage.read_partitioned(spark, tables.raw, RAW_SCHEMA))
+    storage.publish(changes.catch_up_states(typed, history), change_log)
+
+    curated = history.unionByName(storage.read_published(spark, change_log, CURATED_SCHEMA))
+    storage.publish(ranking.serving_table(curated, run_date), tables.serving)
+    return storage.read_published(spark, tables.serving, SERVING_SCHEMA)

@@ -8,6 +8,11 @@ from tallyrank.operators import pages as pg
 from tallyrank.sources.tables import board_pages, scan_pages, table_path
 
 
+def all_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed page, those of `board_pages` and those of `landed_pages`."""
+    return board_pages(spark, tables_dir).unionByName(scan_pages(spark, table_path(tables_dir, "landed_pages")))
+
+
 def page_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected page URLs of each landed snapshot."""
     return pg.page_manifest(board_pages(spark, tables_dir))
@@ -52,5 +57,4 @@ def ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed page that keeps its snapshot from loading, failed first
     pages included, so that no day disappears silently."""
-    landed = scan_pages(spark, table_path(tables_dir, "landed_pages"))
-    return pg.page_problems(board_pages(spark, tables_dir).unionByName(landed))
+    return pg.page_problems(all_pages(spark, tables_dir))

@@ -7,11 +7,14 @@ coordinate. A coordinate keeps its earliest dart. Two documents keep the same
 one with a probability equal to their weighted Jaccard similarity, and a
 document only throws as many darts as fill its coordinates.
 
-Signatures are cut into bands. Documents that agree in a band are compared with
-the first and the last of their bucket, never with all of it, and every such
-pair is verified on the whole shingle sets. Documents with equal shingle sets
-are one class from the start, so copies are never compared. The groups are the
-connected components of the verified links.
+Signatures are cut into bands. Documents that agree in a band are candidates,
+and a link is verified on the whole shingle sets. Documents with equal shingle
+sets are one class from the start, so copies are never compared. The groups are
+the connected components of the links among all candidates. To find them, every
+document is first compared with a few others of its bucket: the two ends and the
+one that meets most documents, often the original of the rest. Only where that
+leaves a bucket in several components are all its members compared, block by
+block, and only across components, since other links would change nothing.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 #: The first slice of time ends at 2 to this power, each later one at twice the time before.
 FIRST_SLICE = -12
+#: What a block of a bucket holds on average at most: sets, and bytes of their members.
+BLOCK_SETS, BLOCK_MEMBER_BYTES = 256, 1 << 23
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -136,21 +141,75 @@ def similar_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Verified links between different shingle sets."""
+def join_blocks(rows: pa.Table) -> pa.Table:
+    """Compare blocks `low` and `high` of a bucket; rows are (low, high, block, label, members).
+
+    Returns links (a, b) between labels of similar sets, only as many as it takes to join them.
+    """
+    rows = rows.sort_by("block")
+    block, label = rows.column("block").to_numpy(), rows.column("label").to_numpy()
+    members = rows.column("members").to_pylist()
+    size = np.array([len(x) // 4 for x in members])
+    bounds = np.concatenate([[0], np.cumsum(size)])
+    distinct, place = np.unique(np.frombuffer(b"".join(members), "<u4"), return_inverse=True)
+    group = np.unique(label, return_inverse=True)[1]
+    first = int(np.searchsorted(block, rows.column("high")[0].as_py()))
+    links = []
+    for i in np.flatnonzero(block == rows.column("low")[0].as_py()):
+        fits = np.minimum(size[first:], size[i]) >= SIMILARITY * np.maximum(size[first:], size[i])
+        if not (fits & (group[first:] != group[i])).any():
+            continue
+        held = np.zeros(len(distinct), np.int32)
+        held[place[bounds[i] : bounds[i + 1]]] = 1
+        both = np.add.reduceat(held[place[bounds[first] :]], bounds[first:-1] - bounds[first])
+        for j in first + np.flatnonzero(both >= SIMILARITY * (size[i] + size[first:] - both)):
+            if group[j] != group[i]:
+                links.append((label[i], label[j]))
+                group[group == group[j]] = group[i]
+    return pa.table({name: pa.array([link[k] for link in links], pa.int64()) for k, name in enumerate("ab")})
+
+
+def _similar_components(docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Shingle sets that share a band with others, as (node, component)."""
     heads = sketches.where("shingles != 0").groupBy("shingles").agg(F.min("row_key").alias("row_key"))
     sets = stored(sketches.join(heads, ["shingles", "row_key"]).dropDuplicates(["shingles"]).select("shingles", F.explode("bands").alias("band")))
-    # Each band puts sets in an order of its own, so those between the ends of one bucket are compared in others.
+    # Each band puts sets in an order of its own, so most sets meet different ends in different bands.
     mixed = F.col("shingles").bitwiseXOR(F.col("band"))
-    ends = sets.groupBy("band").agg(F.min(mixed).alias("low"), F.max(mixed).alias("high")).where("low < high")
-    ends = ends.select("band", *(F.col(end).bitwiseXOR(F.col("band")).alias(end) for end in ("low", "high")))
-    near = sets.join(stored(ends), "band").select("shingles", F.explode(F.array("low", "high")).alias("end")).where("shingles != end")
+    buckets = sets.groupBy("band").agg(F.min(mixed).alias("low"), F.max(mixed).alias("high"), F.count("*").alias("size")).where("low < high")
+    buckets = stored(buckets.select("band", "size", *(F.col(end).bitwiseXOR(F.col("band")).alias(end) for end in ("low", "high"))))
+    near = sets.join(buckets, "band").select("shingles", F.explode(F.array("low", "high")).alias("end"))
+    # In a bucket of up to three, the ends already meet everyone.
+    crowded = stored(sets.join(buckets.where("size > 3").select("band", "size"), "band"))
+    met = stored(crowded.groupBy("shingles").agg(F.sum("size").alias("met")))
+    hubs = stored(crowded.join(met, "shingles").groupBy("band").agg(F.max(F.struct("met", "shingles")).alias("hub")).select("band", "hub.shingles"))
+    near = near.unionByName(crowded.join(hubs.withColumnRenamed("shingles", "end"), "band").select("shingles", "end")).where("shingles != end")
     pairs = stored(near.select(F.least("shingles", "end").alias("a"), F.greatest("shingles", "end").alias("b")).distinct())
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("shingles")).distinct().join(heads, "shingles").select("row_key").distinct())
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text").join(wanted, "row_key", "left_semi")
     members = stored(texts.select("text").mapInArrow(_shingle_sets, "shingles long, members binary").dropDuplicates(["shingles"]))
     left, right = (members.select(F.col("shingles").alias(x), F.col("members").alias(f"members_{x}")) for x in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "members_a", "members_b").mapInArrow(similar_sets, "a long, b long")
+    links = pairs.join(left, "a").join(right, "b").select("a", "b", "members_a", "members_b").mapInArrow(similar_sets, "a long, b long")
+    return _join_within_buckets(crowded.select("band", "shingles"), members, connected_components(links))
+
+
+def _join_within_buckets(crowded: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
+    """`components` (node, component) after all sets of a bucket in `crowded` (band, shingles) are compared across components."""
+    labels = crowded.select("shingles").distinct().join(members.select("shingles", F.length("members").alias("bytes")), "shingles")
+    labels = labels.join(components, F.col("shingles") == F.col("node"), "left").select("shingles", "bytes", F.coalesce("component", "shingles").alias("label"))
+    labelled = stored(crowded.join(stored(labels), "shingles"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("bytes") / BLOCK_MEMBER_BYTES)).alias("blocks")
+    divided = stored(labelled.groupBy("band").agg(blocks, F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("band", "blocks"))
+    if divided.isEmpty():
+        return components
+    dealt = labelled.join(divided, "band").withColumn("block", F.expr("pmod(xxhash64(shingles, band), blocks)"))
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    dealt = dealt.select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "label", "shingles")
+    compared = dealt.join(members, "shingles").drop("shingles").groupBy("band", "low", "high")
+    joined = connected_components(stored(compared.applyInArrow(join_blocks, "a long, b long").distinct()))
+    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    # A set without links so far is a component of its own, under its own number.
+    everyone = components.unionByName(labels.where("shingles = label").select(F.col("shingles").alias("node"), F.col("label").alias("component"))).distinct()
+    return everyone.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -164,7 +223,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     own = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
     sketches = stored(own.mapInArrow(_sketch, "doc_id long, row_key long, shingles long, bands array<long>"))
-    components = connected_components(_links(docs, sketches))
+    components = _similar_components(docs, sketches)
     rows = sketches.select("doc_id", "row_key", "shingles")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
     sets = stored(rows.where("shingles != 0").groupBy("shingles").agg(first))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -11,6 +12,7 @@ import re
 import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -87,6 +89,37 @@ def test_near_duplicates(docs, nothing):
     assert near.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_of_large_groups(spark):
+    """Made-up copies that resemble one original more than each other, and a chain in which only neighbours are similar."""
+    original, chain, draw = prose(21, 300), prose(22, 1500), random.Random(23)
+    texts = [original] + [[f"x{k}y{at}" if at in changed else word for at, word in enumerate(original)] for k in range(300) for changed in [draw.sample(range(2, 298), 5)]]
+    texts += [chain[k : k + 200] for k in range(0, 1300, 13)]
+    rows = [(k, " ".join(text)) for k, text in enumerate(texts)]
+    sets, buckets = [shingles(text) for _, text in rows], collections.defaultdict(list)
+    for batch in near._sketch([pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows])] * 2 + [pa.array([text for _, text in rows])], ["doc_id", "row_key", "text"])]):
+        for doc_id, bands in zip(batch.column("doc_id").to_pylist(), batch.column("bands").to_pylist()):
+            for band in bands:
+                buckets[band].append(doc_id)
+    label = list(range(len(rows)))
+    for a, b in sorted({pair for bucket in buckets.values() for pair in itertools.combinations(bucket, 2)}):
+        if label[a] != label[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            low, high = sorted((label[a], label[b]))
+            label = [low if x == high else x for x in label]
+    found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.class_id for row in found} == dict(enumerate(label))
+    assert label.count(0) > 290
+
+
+def test_buckets_are_compared_in_blocks(spark, monkeypatch):
+    """Sets of consecutive numbers, similar only to their neighbours, in two chains and one bucket."""
+    monkeypatch.setattr(near, "BLOCK_SETS", 7)
+    starts = [*range(0, 240, 8), *range(1000, 1240, 8)]
+    members = spark.createDataFrame([(k, np.arange(start, start + 100, dtype="<u4").tobytes()) for k, start in enumerate(starts)], "shingles long, members binary")
+    nothing = spark.createDataFrame([], "node long, component long")
+    found = near._join_within_buckets(members.selectExpr("5L band", "shingles"), members, nothing).collect()
+    assert {row.node: row.component for row in found} == {k: 0 if k < 30 else 30 for k in range(60)}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(5)
     elements = draw.integers(1, 1 << 62, 400).astype(np.uint64)

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrank.llm.components import connected_components
 from tallyrank.llm.near import SHINGLE_WORDS, set_keys, similar_sets
 from tallyrank.llm.storage import stored
 from tallyrank.llm.text import HASHED_BYTES, Block, find_words, text_blocks, word_windows
@@ -142,30 +143,38 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     A line is removed if a line before it, by doc_id and then line number,
     matches it; all lines are judged on the input. `n_lines` counts lines with
     words; others never match. `n_links` adds up how many different texts each
-    of them matches. `class_id` is the smallest doc_id with a matching line,
-    the document's own if there is none. Line numbers start at 0. Null ids come last.
+    of them matches. Documents that matching lines connect, also by way of others,
+    are one class; `class_id` is its smallest doc_id. Line numbers start at 0.
+    Null ids come last.
     """
     lines = stored(read_lines(docs))
     links = stored(matching_lines(docs, lines))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "line")
-    first = stored(lines.where("size > 0").groupBy("shingles").agg(F.min(place).alias("first")))
+    first = stored(lines.where("size > 0").groupBy("shingles").agg(F.min(place).alias("first"), F.count("*").alias("times")))
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     linked = both.join(first, both["b"] == first["shingles"]).groupBy("a").agg(F.min("first").alias("linked"), F.count("*").alias("links"))
     judged = first.join(linked, first["shingles"] == linked["a"], "left")
-    judged = stored(judged.select("shingles", F.least("first", "linked").alias("earliest"), F.coalesce("links", F.lit(0)).alias("links")))
+    judged = stored(judged.select("shingles", F.least("first", "linked").alias("earliest"), F.coalesce("links", F.lit(0)).alias("links"), "times"))
     found = lines.drop("prefix", "row_key").join(judged, "shingles", "left")
     removed = F.when(place > F.col("earliest"), F.col("line").cast("int"))
-    return (
-        found.groupBy("row")
-        .agg(
+    rows = stored(
+        found.groupBy("row").agg(
             F.first("doc_id").alias("doc_id"),
-            F.coalesce(F.min("earliest.doc_id"), F.first("doc_id")).alias("class_id"),
             F.count_if(F.col("size") > 0).alias("n_lines"),
             F.coalesce(F.sum("links"), F.lit(0)).alias("n_links"),
             F.array_sort(F.collect_list(removed)).alias("removed_lines"),
+            F.collect_set(F.when((F.col("links") > 0) | (F.col("times") > 1), F.col("shingles"))).alias("shared"),
         )
-        .drop("row")
     )
+    # The shared lines of one document belong together as much as lines that match.
+    together = rows.select(F.array_min("shared").alias("a"), F.explode("shared").alias("b")).where("a != b").distinct()
+    components = connected_components(links.unionByName(together))
+    connected = rows.where("size(shared) > 0").withColumn("node", F.array_min("shared")).join(components, "node", "left")
+    connected = stored(connected.withColumn("component", F.coalesce("component", "node")).drop("node", "shared"))
+    classes = stored(connected.groupBy("component").agg(F.min("doc_id").alias("class_id")))
+    columns = ["doc_id", "class_id", "n_lines", "n_links", "removed_lines"]
+    alone = rows.where("size(shared) = 0").withColumn("class_id", F.col("doc_id"))
+    return connected.join(classes, "component").select(columns).unionByName(alone.select(columns))
 
 
 def repeated_lines_of_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -142,6 +142,14 @@ def test_repeated_lines(docs, nothing, rows):
     assert lines.repeated_lines(nothing).count() == 0
 
 
+def test_documents_connected_by_lines_are_one_class(spark):
+    """Made-up lines: 2 shares one with 1 and another with 3, and 5 nearly repeats one of 4."""
+    a, b, c, d = (" ".join(prose(seed, 40)) for seed in (31, 32, 33, 34))
+    texts = {1: a, 2: f"{a}\n{b}", 3: f"{c}\n{b}", 4: d, 5: f"{d} more", 6: "alone here"}
+    found = lines.repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {row.doc_id: row.class_id for row in found} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6}
+
+
 def test_contamination(spark, docs, nothing, rows):
     items = [(1, " ".join(prose(1, 30))), (2, "Two WORDS"), (3, None), (None, "two"), (4, "..."), (5, " ".join(prose(5, 20_000)[700:713]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

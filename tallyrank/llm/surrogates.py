@@ -2,7 +2,9 @@
 
 Detected entities are gathered into one table of distinct values. Each gets a
 surrogate derived from a secret key: digits for digits in the same grouping, a
-valid card number for a valid one, a name of the same gender and script. A
+valid card number for a valid one, a name of the same gender and script. First
+names and surnames have surrogates of their own, so a surname found after a title
+is replaced alike wherever its document repeats it, with or without the title. A
 surrogate that two entities share, or that is itself a detected entity, is
 drawn again until all differ, so distinct people stay distinct and a person
 keeps one surrogate in all documents.
@@ -20,14 +22,19 @@ from pyspark.sql import functions as F
 
 from tallyrank.llm.storage import stored
 
+#: Capital letters of the Latin and Cyrillic scripts.
+CAPITAL = "".join(filter(str.isupper, map(chr, range(0x530))))
+TITLES = "Mr|Mrs|Ms|Herr|Frau|Señora|Señor|Madame|Monsieur|Г-н|Г-жа"
 PATTERN = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d))"
     r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d))"
     r"|(?P<card>(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d))"
     r"|(?P<number>(?<![\d.,])\d{9,11}(?![\d.,]*\d))"
-    r"|(?:(?<!\w)(?P<title>Mr|Mrs|Ms|Herr|Frau|Señora|Señor|Madame|Monsieur|Г-н|Г-жа)\.? )(?P<name>[^\W\d_]+(?: [^\W\d_]{2,})?)"
+    r"|(?:(?<!\w)(?P<title>" + TITLES + r")\.? )"
+    r"(?P<name>[^\W\d_]+(?: (?!(?:" + TITLES + r")\b)[" + CAPITAL + r"][^\W\d_]+(?![\w@])){0,2})"
 )
+WORD = re.compile(r"[^\W\d_]+")
 FEMALE = {"Mrs", "Ms", "Frau", "Señora", "Madame", "Г-жа"}
 #: First names by gender and script, and syllables of surnames by script.
 FIRST_NAMES = {
@@ -39,14 +46,45 @@ FIRST_NAMES = {
 SYLLABLES = {"latin": "bar del fin gor hal kem lor man nel pol ran sel tor ven wil zan".split(), "cyrillic": "бар вел гор дан жев зор кал лем мар нов пол рем сор тан фил чер".split()}
 
 
-def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """(begin, end, kind, value) of each entity, from left to right; the kind of a name includes its gender."""
+def find_entities(text: str) -> list[tuple[int, int, str, str]]:
+    """(begin, end, kind, value) of each entity, from left to right; the kind of a name includes its gender.
+
+    A capitalised surname that follows a title once is found everywhere in the
+    text, together with a first name before it that is known in the same way.
+    """
+    entities, surnames, first_names = [], {}, set()
     for found in PATTERN.finditer(text):
         kind = "name" if found["name"] else found.lastgroup
         begin, end = found.span(kind)
         if kind == "name":
             kind = "female name" if found["title"] in FEMALE else "male name"
-        yield begin, end, kind, text[begin:end]
+            *given, surname = found["name"].split(" ")
+            first_names.update(given)
+            if len(surname) > 1 and surname[0].isupper():
+                surnames.setdefault(surname, kind)
+        entities.append((begin, end, kind, text[begin:end]))
+    if not surnames:
+        return entities
+    gaps = zip([0, *(x[1] for x in entities)], [*(x[0] for x in entities), len(text)])
+    for low, high in list(gaps):
+        words = [x for x in WORD.finditer(text, low, high) if x[0] in surnames or x[0] in first_names]
+        for k, word in enumerate(words):
+            if word[0] in surnames:
+                begin = word.start()
+                for before in reversed(words[:k]):
+                    if before[0] not in first_names or before[0] in surnames or text[before.end() : begin] != " ":
+                        break
+                    begin = before.start()
+                entities.append((begin, word.end(), surnames[word[0]], text[begin : word.end()]))
+    return sorted(entities)
+
+
+def entity_parts(kind: str, value: str) -> list[tuple[str, str]]:
+    """(kind, value) of what gets a surrogate of its own: each first name and the surname, or the whole value."""
+    if not kind.endswith(" name"):
+        return [(kind, value)]
+    *given, surname = value.split(" ")
+    return [*((kind, x) for x in given), ("surname", surname)]
 
 
 def _luhn(digits: list[int]) -> int:
@@ -60,9 +98,11 @@ def surrogate(kind: str, value: str, key: str, attempt: int = 0) -> str:
     draw = iter(seed * (1 + len(value) // 32)).__next__
     if kind.endswith("name"):
         script = "cyrillic" if re.search("[Ѐ-ӿ]", value) else "latin"
+        if kind == "surname":
+            return "".join(SYLLABLES[script][draw() % 16] for _ in range(3 + min(attempt, 8))).capitalize()
+        # Later attempts lengthen the name, as there are more people than first names in the list.
         given = FIRST_NAMES[kind.split()[0], script]
-        family = "".join(SYLLABLES[script][draw() % 16] for _ in range(3 + min(attempt, 8))).capitalize()
-        return f"{given[draw() % len(given)]} {family}" if " " in value else family
+        return given[draw() % len(given)] + "".join(SYLLABLES[script][draw() % 16] for _ in range(min(attempt, 8)))
     if kind == "ip":
         return ".".join(str(1 + draw() % 254) for _ in range(4))
     head, rest = re.match(r"(\+\d{1,3})?(.*)", value, re.DOTALL).groups("")
@@ -114,7 +154,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _per_text(batch.column(1), lambda text: sorted({x[2:] for x in find_entities(text)}))
+            found = _per_text(batch.column(1), lambda text: sorted({part for x in find_entities(text) for part in entity_parts(*x[2:])}))
             keys = [k for k, each in zip(batch.column(0).to_pylist(), found) for _ in each]
             pairs = [pair for each in found for pair in each]
             columns = [pa.array(keys, pa.int64()), *(pa.array([x[i] for x in pairs], pa.string()) for i in (0, 1))]
@@ -126,7 +166,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
             for text, known in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 known, parts, at, n = {(x["kind"], x["value"]): x["surrogate"] for x in known or []}, [], 0, 0
                 for begin, end, kind, value in find_entities(text) if known else []:
-                    parts += [text[at:begin], known[kind, value]]
+                    parts += [text[at:begin], " ".join(known[part] for part in entity_parts(kind, value))]
                     at, n = end, n + 1
                 texts.append("".join([*parts, text[at:]]) if n else text)
                 counts.append(n)

@@ -291,6 +291,17 @@ def test_surrogates(spark):
     assert len({x[3] for x in after}) == len({x[3] for x in before}) and after[0][3] == after[-1][3]
 
 
+def test_surnames_keep_one_surrogate(spark):
+    """The people in these texts are made up."""
+    texts = ["Mr Smith said no. Mr Smith went home. Smith slept, and John Smith too.", "Mr John Smith met Mrs Jones; John Smith left.", "A smith and Smithson."]
+    found = [row.text for row in surrogates.replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    family = re.match(r"Mr (\w+) said no", found[0])[1]
+    assert found[0] == texts[0].replace("Smith", family) and family != "Smith"
+    given, other = re.match(rf"Mr (\w+) {family} met Mrs (\w+);", found[1]).groups()
+    assert found[1] == f"Mr {given} {family} met Mrs {other}; {given} {family} left."
+    assert len({given, other, family, "John", "Jones", "Smith"}) == 6 and found[2] == texts[2]
+
+
 def test_pipeline_keeps_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     sizes = [docs.count()]

@@ -45,11 +45,6 @@ def yyyymm(date_col: Column) -> Column:
     return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
 
 
-def yyyymmdd(date_col: Column) -> Column:
-    """yyyymmdd integer of a DATE column."""
-    return (F.year(date_col) * 10000 + F.month(date_col) * 100 + F.dayofmonth(date_col)).cast("int")
-
-
 def history_range(run_date_col: Column, months: int = 3) -> tuple[Column, Column]:
     """First and last yyyymm of the `months` calendar months before the
     snapshot's month (the snapshot is the day before the run)."""

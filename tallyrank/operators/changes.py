@@ -6,27 +6,18 @@ alone do not count, and a return to an older state is not new. Plain
 equality is used, so a row with a NULL in its state never matches and is
 always kept.
 
-History is reduced to its distinct states first (a partial aggregate, so a
-state held by a large share of rows becomes one row per map task), and the
-comparison is an anti- or semi-join shuffled on the state.
+Comparisons are anti-joins on the whole state, so a nickname that many rows share
+spreads over all tasks. A history that is bucketed by state stays where it is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.schemas import STATE_KEYS
 
 
-def _any_null(keys) -> Column:
-    cond = None
-    for k in keys:
-        c = F.col(k).isNull()
-        cond = c if cond is None else (cond | c)
-    return cond
-
-
 def latest_batch(raw: DataFrame, date: str = "fecha_proceso") -> DataFrame:
     """Rows of the greatest snapshot date in the whole table; older dates
     appended later are excluded."""
@@ -37,41 +28,23 @@ def latest_batch(raw: DataFrame, date: str = "fecha_proceso") -> DataFrame:
 def new_states(batch: DataFrame, history: DataFrame, keys=STATE_KEYS) -> DataFrame:
     """Batch rows whose state appears nowhere in `history`. Rows of the batch
     never exclude each other: a row repeated n times gives n rows."""
-    seen = history.select(*keys).where(~_any_null(keys)).distinct()
-    return batch.join(seen, list(keys), "left_anti").select(*batch.columns)
+    return batch.join(history.select(*keys), list(keys), "left_anti").select(*batch.columns)
 
 
 def first_seen_states(typed: DataFrame, keys=STATE_KEYS, date: str = "fecha_proceso") -> DataFrame:
     """Rows on the first date their state appears; all rows of that date are
     kept, repeats included. Equals running `new_states` once per date in date
     order from an empty history."""
-    return catch_up_states(typed, None, keys, date)
+    firsts = typed.groupBy(*keys).agg(F.min(date).alias("_first"))
+    seen_earlier = [typed[k] == firsts[k] for k in keys] + [typed[date] > firsts["_first"]]
+    return typed.join(firsts, seen_earlier, "left_anti")
 
 
-def catch_up_states(
-    typed: DataFrame, history: DataFrame | None, keys=STATE_KEYS, date: str = "fecha_proceso"
-) -> DataFrame:
+def catch_up_states(typed: DataFrame, history: DataFrame, keys=STATE_KEYS, date: str = "fecha_proceso") -> DataFrame:
     """Curate many snapshot dates at once against an existing history.
 
     A row is kept unless its state occurs in `history` or on an earlier date
     of `typed`; rows of one date never exclude each other. Equals curating
     each date in order, appending as it goes.
     """
-    keys = list(keys)
-    dates = typed.select(*keys, F.col(date).alias("_first")).where(~_any_null(keys))
-    if history is not None:
-        # A state already curated counts as seen before every snapshot date.
-        dates = dates.unionByName(
-            history.select(*keys).where(~_any_null(keys)).withColumn("_first", F.lit(None).cast(typed.schema[date].dataType))
-        )
-        firsts = dates.groupBy(*keys).agg(
-            F.min("_first").alias("_first"), F.max(F.col("_first").isNull().cast("int")).alias("_curated")
-        ).where(F.col("_curated") == 0).drop("_curated")
-    else:
-        firsts = dates.groupBy(*keys).agg(F.min("_first").alias("_first"))
-    keep = typed.join(
-        firsts,
-        [typed[k] == firsts[k] for k in keys] + [typed[date] == firsts["_first"]],
-        "left_semi",
-    )
-    return keep.unionByName(typed.where(_any_null(keys)))
+    return new_states(first_seen_states(typed, keys, date), history, keys)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrank.operators import pages as pg
+from tallyrank.operators.ordering import pin
 from tallyrank.sources.tables import board_pages, scan_pages, table_path
 
 
@@ -40,11 +41,8 @@ def restore_protected_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def number_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running board positions of each loaded snapshot's rows."""
-    pages = board_pages(spark, tables_dir)
-    counted = pg.counted_fetches(pages)
-    audit = pg.audit_pages(pages, counted)
-    rows = pg.extract_table_rows(pages, audit, counted)
-    loaded = rows.join(pg.loadable_dates(audit, rows), "fecha_proceso", "left_semi")
+    latest = pin(pg.latest_pages(board_pages(spark, tables_dir)))
+    loaded = pg.extract_table_rows(latest).join(pg.page_problems(latest), "fecha_proceso", "left_anti")
     return pg.number_rows(loaded).select("fecha_proceso", "page_no", "row_no", "position")
 
 

@@ -76,12 +76,12 @@ RANKING_COLUMNS = RANKING_SCHEMA.fieldNames()
 
 # Month-end history slots, newest first; the headshot slots carry no
 # underscore before the digit in the published layout.
-HISTORY_COLUMNS = (
-    ["kda_mes_1", "kda_mes_2", "kda_mes_3"]
-    + ["dps_mes_1", "dps_mes_2", "dps_mes_3"]
-    + ["efectividad_disparos_mes_1", "efectividad_disparos_mes_2", "efectividad_disparos_mes_3"]
-    + ["efectividad_headshots_mes1", "efectividad_headshots_mes2", "efectividad_headshots_mes3"]
-)
+HISTORY_COLUMNS = [
+    "kda_mes_1", "kda_mes_2", "kda_mes_3",
+    "dps_mes_1", "dps_mes_2", "dps_mes_3",
+    "efectividad_disparos_mes_1", "efectividad_disparos_mes_2", "efectividad_disparos_mes_3",
+    "efectividad_headshots_mes1", "efectividad_headshots_mes2", "efectividad_headshots_mes3",
+]
 
 SERVING_SCHEMA = StructType(
     RANKING_SCHEMA.fields
@@ -100,20 +100,15 @@ PAGES_SCHEMA = StructType([
     StructField("html", StringType(), True),
 ])
 
-TABLE_ROWS_SCHEMA = StructType([
-    StructField("fecha_proceso", StringType(), True),
-    StructField("page_no", IntegerType(), True),
-    StructField("row_no", IntegerType(), True),
-    StructField("cells", ArrayType(StringType(), True), True),
-    StructField("protected_hex", StringType(), True),
-])
-
-VERDICT_SCHEMA = StructType([
-    StructField("fecha_proceso", StringType(), True),
-    StructField("page_no", IntegerType(), True),
-    StructField("verdict", StringType(), True),
-    StructField("snapshot_ok", BooleanType(), True),
-])
+# What parsing puts in place of a page's HTML.
+BOARD_PAGE_FIELDS = [
+    StructField("n_pages", IntegerType(), True),
+    StructField("has_table", BooleanType(), True),
+    StructField("table_rows", ArrayType(StructType([
+        StructField("cells", ArrayType(StringType(), True), True),
+        StructField("protected_hex", StringType(), True),
+    ]), True), True),
+]
 
 # The ranking table's class attribute, compared exactly.
 RANKING_TABLE_CLASS = "ipsTable ipsTable_responsive ipsTable_zebra"

@@ -1,14 +1,13 @@
 """Curate raw snapshots as they land, resuming after a restart.
 
 Raw snapshot files landing in a folder are read as a file stream. Each
-micro-batch only tells which snapshot dates changed; the job then re-reads
-those dates and curates every raw date from the earliest changed one on,
-against the curated history before it. A date that lands late (after later
-dates were curated) therefore recomputes the curated rows from that date
-on, exactly as if it had landed in order.
+micro-batch only tells which snapshot dates changed; the change log then curates
+every raw date from the earliest changed one on. A date that lands late thus
+corrects the curated rows of the dates after it, as if it had landed in order,
+and older raw dates are not read.
 
-Change memory is unbounded (a state is compared with all history), so it
-lives in the curated table, not in a state store with a watermark.
+A state is compared with all history, so what the stream remembers is the change
+log itself, not a state store with a watermark.
 """
 
 from __future__ import annotations
@@ -16,46 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.operators import changes, cleaning
-from tallyrank.schemas import CURATED_COLUMNS, CURATED_SCHEMA, RAW_SCHEMA
-from tallyrank.sources import storage
-
-
-def curate_changed_dates(
-    spark: SparkSession,
-    changed: DataFrame,
-    landing: str,
-    base_history: DataFrame,
-    curated_out: str,
-) -> None:
-    """Recompute the curated rows of every raw date from the earliest date
-    in `changed` on, and replace those dates in `curated_out`."""
-    first = changed.agg(F.min(F.col("fecha_proceso").try_cast("int"))).first()[0]
-    if first is None:
-        return
-    raw = spark.read.schema(RAW_SCHEMA).parquet(landing)
-    typed = cleaning.typed_snapshots(raw).where(F.col("fecha_proceso") >= first)
-    history = base_history.select(*CURATED_COLUMNS)
-    if storage.path_exists(spark, curated_out):
-        earlier = storage.read_partitioned(spark, curated_out, CURATED_SCHEMA).where(
-            F.col("fecha_proceso") < first
-        )
-        history = history.unionByName(earlier)
-    fresh = changes.catch_up_states(typed, history).checkpoint(eager=True)
-    storage.write_partitioned(fresh, curated_out)
-    # Dates whose recomputed result is empty must be emptied explicitly.
-    raw_dates = {r[0] for r in typed.select("fecha_proceso").distinct().collect()}
-    kept_dates = {r[0] for r in fresh.select("fecha_proceso").distinct().collect()}
-    for d in sorted(raw_dates - kept_dates):
-        if d is not None:
-            storage.replace_date(fresh.limit(0), curated_out, d)
+from tallyrank.schemas import RAW_SCHEMA
+from tallyrank.sources.change_log import ChangeLog
 
 
 def curate_stream(
     spark: SparkSession,
     landing: str,
-    base_history: DataFrame,
-    curated_out: str,
+    log: ChangeLog,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
@@ -68,13 +35,16 @@ def curate_stream(
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(landing).select("fecha_proceso")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        curate_changed_dates(spark, batch, landing, base_history, curated_out)
+        first = batch.agg(F.min("fecha_proceso")).first()[0]
+        if first is not None:
+            log.curate(spark.read.schema(RAW_SCHEMA).parquet(landing), int(first))
 
     query = (
-        stream.writeStream.foreachBatch(process)
+        reader.parquet(landing)
+        .select("fecha_proceso")
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

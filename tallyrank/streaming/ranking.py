@@ -1,12 +1,11 @@
 """Keep the monthly ranking current while curated rows stream in.
 
-The ranking needs, per player, whether any current-month row reached the
-hours threshold and which row is their newest (greatest date, then smallest
-position). Both are associative aggregates, so Spark's streaming aggregation
-keeps them in its checkpointed state store; no watermark is set, so no row
-is ever dropped, and rows arriving late for an earlier date count like any
-other. After each micro-batch the complete ranking is recomputed from the
-aggregate and published as a new complete version.
+The ranking sees one row per player and day: the one with the smallest board
+position. That choice is an associative aggregate, so Spark's streaming
+aggregation keeps the month's days in its checkpointed state store; no watermark
+is set, so no row is ever dropped, and rows arriving late for an earlier date
+count like any other. After each micro-batch the ranking is worked out from
+these days exactly as in a batch job, and published as a new complete version.
 """
 
 from __future__ import annotations
@@ -14,38 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.functions.calendar import month_start, snapshot_day
-from tallyrank.functions.numeric import whole_hours
-from tallyrank.operators.ranking import rank_board, score_rows
-from tallyrank.schemas import CURATED_COLUMNS, CURATED_SCHEMA, RANKING_COLUMNS
+from tallyrank.operators.ranking import current_ranking
+from tallyrank.operators.snapshots import dedupe_player_day, filter_current_month
+from tallyrank.schemas import CURATED_SCHEMA
 from tallyrank.sources import storage
 
 
-def player_aggregate(rows: DataFrame, run_date, min_hours: int = 5) -> DataFrame:
-    """Per nickname: eligibility and newest current-month row."""
-    snap = snapshot_day(run_date)
-    cur = rows.where(F.col("fecha_proceso").between(F.lit(month_start(snap)), F.lit(snap)))
-    carry = [c for c in CURATED_COLUMNS if c not in ("nickname",)]
-    return cur.groupBy("nickname").agg(
-        F.max((whole_hours() >= F.lit(min_hours)).cast("int")).alias("_eligible"),
-        F.min(
-            F.struct(
-                (-F.col("fecha_proceso")).alias("_o0"),
-                F.col("position").alias("_o1"),
-                *[F.col(c) for c in carry],
-            )
-        ).alias("_row"),
-    )
-
-
-def ranking_from_aggregate(agg: DataFrame) -> DataFrame:
-    carry = [c for c in CURATED_COLUMNS if c not in ("nickname",)]
-    players = agg.where(F.col("_eligible") == 1).select(
-        "nickname", *[F.col(f"_row.{c}").alias(c) for c in carry]
-    )
-    return rank_board(score_rows(players)).select(*RANKING_COLUMNS)
-
-
 def live_ranking_stream(
     spark: SparkSession,
     landing: str,
@@ -59,13 +32,14 @@ def live_ranking_stream(
     reader = spark.readStream.schema(CURATED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    agg = player_aggregate(reader.parquet(landing), run_date)
+    days = dedupe_player_day(filter_current_month(reader.parquet(landing), run_date))
+    publisher = storage.Publisher(published)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        storage.publish(ranking_from_aggregate(batch), published)
+        publisher.publish(current_ranking(batch, run_date))
 
     query = (
-        agg.writeStream.outputMode("complete")
+        days.writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

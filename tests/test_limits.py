@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tallyrank.functions.html import parse_page
 from tallyrank.functions.numeric import round_ratio
 from tallyrank.operators import pages, snapshots
 from tallyrank.sources import storage
@@ -33,10 +34,10 @@ def test_publishing_after_an_interrupted_write(spark, tmp_path):
     assert spark.read.parquet(storage.current_version(spark, workdir)).count() == 5
 
 
-def test_page_counts_inside_comments_do_not_count(spark):
+def test_page_counts_inside_comments_do_not_count():
     """Made-up page with an old list in a comment before the real one."""
     html = '<!-- <ul class="ipsPagination" data-pages="9"> --><ul class="ipsPagination" data-pages="2"></ul>'
-    assert spark.createDataFrame([(html,)], "html string").select(pages.advertised_pages(F.col("html"))).first()[0] == 2
+    assert parse_page(html).n_pages == 2
 
 
 def test_a_failed_first_page_is_reported(spark):

@@ -30,6 +30,13 @@ def snapshot_day(run_date: str | dt.date) -> int:
     return day_int(as_date(run_date) - dt.timedelta(days=1))
 
 
+def previous_months(run_date, months: int) -> list[int]:
+    """yyyymm of the calendar months before the snapshot's month, newest first."""
+    snap = snapshot_day(run_date)
+    last = snap // 10000 * 12 + snap // 100 % 100 - 1
+    return [(last - back) // 12 * 100 + (last - back) % 12 + 1 for back in range(1, months + 1)]
+
+
 def month_start(yyyymmdd: int) -> int:
     return (yyyymmdd // 100) * 100 + 1
 

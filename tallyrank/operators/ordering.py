@@ -3,17 +3,16 @@
 An unpartitioned window runs in one task, which does not survive a board of
 many millions of players. These operators keep the work spread out:
 
-* `rank_desc` collapses ties first (a hot score becomes one row), splits the
-  distinct scores into ranges at approximate quantiles, ranks inside each
-  range, and adds the number of rows in better ranges from a table whose
-  size is bounded by the number of ranges.
+* `rank_desc` collapses ties first (a hot score becomes one row), deals the
+  distinct scores into ranges in order, ranks inside each range, and adds the
+  number of rows in better ranges from a table whose size is bounded by the
+  number of ranges.
 * `running_offsets` numbers rows across ordered blocks (pages of a board)
   with a two-level prefix sum, so no group is sorted whole in one task.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -22,32 +21,12 @@ from pyspark.sql import functions as F
 
 def pin(df: DataFrame) -> DataFrame:
     """Materialise `df` with a reliable checkpoint in the session's shared
-    checkpoint folder, when one is set, so that later passes read it once
-    and lost executors recover from the files, not from a long lineage."""
+    checkpoint folder, so that later passes read it once and lost executors
+    recover from the files, not from a long lineage. Without such a folder the
+    rows are cached."""
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
-    return df
-
-
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets is not None:
-        return max(1, int(buckets))
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")
-    try:
-        return max(1, int(conf))
-    except ValueError:
-        return 8
-
-
-def score_ranges(distinct_scores: DataFrame, score: str, buckets: int) -> list[float]:
-    """Descending range boundaries at approximate quantiles of the distinct
-    scores (at most `buckets - 1` numbers, computed from a mergeable sketch)."""
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = distinct_scores.approxQuantile(score, probs, 1.0 / (4 * buckets))
-    clean = {float(b) for b in bounds if b is not None and not math.isnan(b)}
-    return sorted(clean, reverse=True)
+    return df.persist()
 
 
 def rank_desc(
@@ -65,16 +44,12 @@ def rank_desc(
     without funnelling a group through one task.
     """
     by = list(by)
-    nb = _bucket_count(df, buckets)
     scored = df.where(F.col(score).isNotNull())
     distinct = scored.groupBy(*by, score).agg(F.count(F.lit(1)).alias("_n"))
-
-    bounds = score_ranges(distinct, score, nb)
-    if bounds:
-        bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda x: x > F.col(score)))
-    else:
-        bucket = F.lit(0)
-    ranged = distinct.withColumn("_b", bucket.cast("int"))
+    order = [*by, F.desc(score)]
+    ranges = distinct.repartitionByRange(buckets, *order) if buckets else distinct.repartitionByRange(*order)
+    # Pinned, so that all passes see the same ranges.
+    ranged = pin(ranges.withColumn("_b", F.spark_partition_id()))
 
     inside = Window.partitionBy(*by, "_b").orderBy(F.col(score).desc()).rowsBetween(
         Window.unboundedPreceding, -1
@@ -87,7 +62,7 @@ def rank_desc(
         *by, "_b", "_off"
     )
     if not by:
-        # One row per range: at most `nb` rows.
+        # One row per range.
         offsets = F.broadcast(offsets)
     score_rank = ranked_in_range.join(offsets, [*by, "_b"]).select(
         *by, score, (F.col("_off") + F.col("_before") + 1).cast("long").alias(out)

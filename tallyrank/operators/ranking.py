@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrank.functions.calendar import as_date, day_int, month_start, period, yyyymm
+from tallyrank.functions.calendar import as_date, day_int, month_start, period, previous_months, yyyymm
 from tallyrank.functions.numeric import round_half_up, round_ratio, skill_score, total_minutes, whole_hours
 from tallyrank.operators.metrics import hours_rounded, rate_columns
 from tallyrank.operators.ordering import pin, rank_desc
@@ -43,20 +43,7 @@ HISTORY_SLOTS = [
 assert [n for n, _, _ in HISTORY_SLOTS] == HISTORY_COLUMNS
 
 
-def _history_months(run_date, months: int = 3) -> tuple[int, int]:
-    snap = as_date(run_date) - dt.timedelta(days=1)
-    first_of_month = snap.replace(day=1)
-
-    def back(n: int) -> int:
-        y, m = first_of_month.year, first_of_month.month - n
-        while m <= 0:
-            y, m = y - 1, m + 12
-        return y * 100 + m
-
-    return back(months), back(1)
-
-
-def score_rows(rows: DataFrame, key: str = "nickname", extra: tuple[str, ...] = ()) -> DataFrame:
+def score_rows(rows: DataFrame, key: str = "nickname", extra: tuple[str | Column, ...] = ()) -> DataFrame:
     """Rates, kda, unrounded score `_s` and display columns of curated rows."""
     return rows.select(
         *extra,
@@ -151,10 +138,10 @@ def recency_slots(curated: DataFrame, run_date, min_hours: int = 5, months: int
 
 
 def _slots(curated: DataFrame, run_date, min_hours: int, months: int) -> DataFrame:
-    first, last = _history_months(run_date, months)
+    past = previous_months(run_date, months)
     eligible = eligible_players(curated, run_date, min_hours)
     in_range = curated.where(
-        F.col("fecha_proceso").between(F.lit(first * 100 + 1), F.lit(last * 100 + 31))
+        F.col("fecha_proceso").between(F.lit(past[-1] * 100 + 1), F.lit(past[0] * 100 + 31))
     ).join(eligible, F.col("nickname") == eligible["nombre_jugador"], "left_semi")
     month_end = pick_rows(
         in_range.withColumn("periodo", period("fecha_proceso")),
@@ -196,48 +183,34 @@ def history_long(curated: DataFrame, run_date, min_hours: int = 5, months: int =
     )
 
 
-def monthly_history(curated: DataFrame, run_date, min_hours: int = 5, months: int = 3) -> DataFrame:
-    """Pivot the month-end metrics into 12 slot columns; a NULL value or an
+def _history_columns(months: int = 3) -> list[Column]:
+    """The 12 slot columns of players with `month_ends`; a NULL value or an
     empty slot is 0.0."""
-    slots = _slots(curated, run_date, min_hours, months).select(
-        "nombre_jugador",
-        "slot",
-        "kda",
-        round_ratio("dmg_done", total_minutes() * 60).alias("dps"),
-        F.col("shot_acc_ratio").alias("efectividad_disparos"),
-        F.col("headshot_acc_ratio").alias("efectividad_headshots"),
-    )
-    aggs = [
-        F.sum(F.when(F.col("slot") == k, F.coalesce(F.col(metric), F.lit(0.0))).otherwise(F.lit(0.0))).alias(name)
-        for name, metric, k in HISTORY_SLOTS
-    ]
-    players = current_month_players(curated, run_date, min_hours).select(F.col("nickname").alias("nombre_jugador"))
-    return slots.groupBy("nombre_jugador").agg(*aggs).join(players, "nombre_jugador", "left_semi")
+    values = {
+        "kda": lambda row: row["kda"],
+        "dps": lambda row: round_ratio(row["dmg_done"], total_minutes(row["days_played"], row["hours_played"], row["minutes_played"]) * 60),
+        "efectividad_disparos": lambda row: row["shot_acc_ratio"],
+        "efectividad_headshots": lambda row: row["headshot_acc_ratio"],
+    }
+    return [F.coalesce(values[metric](F.get("month_ends", k - 1)), F.lit(0.0)).alias(name) for name, metric, k in HISTORY_SLOTS]
+
+
+def monthly_history(curated: DataFrame, run_date, min_hours: int = 5, months: int = 3) -> DataFrame:
+    """Month-end metrics of each eligible player's earlier recorded months as
+    12 slot columns, newest month first."""
+    players = current_month_players(curated, run_date, min_hours, months=months)
+    return players.select(F.col("nickname").alias("nombre_jugador"), *_history_columns())
 
 
 def serving_table(curated: DataFrame, run_date, min_hours: int = 5, months: int = 3) -> DataFrame:
     """The published 24-column board: ranking, hours measure, then the 12
-    history slots, ordered by position (NULL last) then player."""
-    players = current_month_players(curated, run_date, min_hours, with_days=True)
-    board = rank_board(_scored_with_hours(players))
-    history = monthly_history(curated, run_date, min_hours, months)
-    return (
-        board.join(history, "nombre_jugador")
-        .select(*SERVING_COLUMNS)
-        .orderBy(F.col("position").asc_nulls_last(), "nombre_jugador")
-    )
-
+    history slots, ordered by position (NULL last) then player.
 
-def _scored_with_hours(players: DataFrame) -> DataFrame:
-    return players.select(
-        F.col("nickname").alias("nombre_jugador"),
-        *rate_columns()[:3],
-        F.col("kda"),
-        *rate_columns()[3:],
-        skill_score().alias("_s"),
-        F.col("fecha_proceso"),
-        round_ratio(whole_hours() + F.col("n_round_up"), F.col("n_days")).alias("avg_horas_jugadas_ult_mes"),
-    )
+    All of it comes from one aggregate of the change log."""
+    players = current_month_players(curated, run_date, min_hours, with_days=True, months=months)
+    hours = round_ratio(whole_hours() + F.col("n_round_up"), F.col("n_days")).alias("avg_horas_jugadas_ult_mes")
+    board = rank_board(score_rows(players, extra=(hours, *_history_columns())))
+    return board.select(*SERVING_COLUMNS).orderBy(F.col("position").asc_nulls_last(), "nombre_jugador")
 
 
 def score_rank_all(curated: DataFrame) -> DataFrame:

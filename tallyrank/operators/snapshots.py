@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrank.functions.calendar import month_start, period, snapshot_day
+from tallyrank.functions.calendar import month_start, period, previous_months, snapshot_day
 from tallyrank.functions.numeric import round_ratio, total_minutes, whole_hours
 from tallyrank.schemas import CURATED_COLUMNS
 
@@ -105,45 +105,43 @@ def keep_eligible_rows(curated: DataFrame, run_date, min_hours: int = 5, key: st
 
 
 def current_month_players(
-    curated: DataFrame, run_date, min_hours: int = 5, key: str = "nickname", with_days: bool = False
+    curated: DataFrame, run_date, min_hours: int = 5, key: str = "nickname", with_days: bool = False, months: int = 0
 ) -> DataFrame:
-    """One row per eligible player from the current month's rows.
-
-    Carries the player's newest row (greatest date, then smallest position);
-    eligibility looks at the current month's rows, one per day (the smallest position). With `with_days`, also the
-    number of days with rows (`n_days`) and of those days whose row (the
-    smallest position that day) passed minute 30 (`n_round_up`).
-    Only current-month rows are read: an eligible player has a row this
-    month, so their newest row up to the snapshot lies in it.
+    """One row per eligible player: their newest row (greatest date, then
+    smallest position) of the snapshot's month.
+
+    A player counts with one row per day, the one with the smallest position,
+    and is eligible if one of these reached `min_hours`. With `with_days`, also
+    the number of days with rows (`n_days`) and of those whose row passed minute
+    30 (`n_round_up`). With `months`, also `month_ends`: the player's last row
+    in each of that many calendar months before, newest first, months without
+    rows left out.
+
+    The rows are read once. Those of a past month collapse to its last one
+    before they are shuffled, those of this month to one per day.
     """
-    cur = filter_current_month(curated, run_date)
+    snap = snapshot_day(run_date)
+    past = previous_months(run_date, months)
     carry = [c for c in curated.columns if c not in (key, "fecha_proceso")]
-    # One row per player and day (smallest position) first; the threshold
-    # looks at these rows only.
-    cur = cur.groupBy(key, "fecha_proceso").agg(F.min(F.struct(*[F.col(c) for c in carry])).alias("_day")).select(
-        key, "fecha_proceso", *[F.col(f"_day.{c}").alias(c) for c in carry]
-    )
-    elig = (whole_hours() >= F.lit(min_hours)).cast("int")
-    newest = F.min(
-        F.struct(
-            (-F.col("fecha_proceso")).alias("_o0"),
-            *[F.col(c) for c in carry + ["fecha_proceso"]],
-        )
-    )
-    aggs = [F.max(elig).alias("_eligible"), newest.alias("_row")]
+    rows = curated.where(F.col("fecha_proceso").between(F.lit(min([*past, snap // 100]) * 100 + 1), F.lit(snap)))
+    current = F.col("fecha_proceso") >= month_start(snap)
+    newest_first = F.struct((-F.col("fecha_proceso")).alias("_o0"), *[F.col(c) for c in [*carry, "fecha_proceso"]])
+    kept = rows.groupBy(key, F.when(current, F.col("fecha_proceso")).otherwise(period("fecha_proceso")).alias("_span"))
+    kept = kept.agg(F.min(newest_first).alias("_row")).select(key, "_span", "_row.*")
+
+    reached = F.max(F.when(current, (whole_hours() >= F.lit(min_hours)).cast("int"))).alias("_eligible")
+    aggs = {"_row": F.min(F.when(current, newest_first))}
     extra = []
     if with_days:
-        aggs += [
-            F.count(F.lit(1)).alias("n_days"),
-            F.sum((F.col("minutes_played") > 30).cast("long")).alias("n_round_up"),
-        ]
+        aggs["n_days"] = F.count_if(current)
+        aggs["n_round_up"] = F.count_if(current & (F.col("minutes_played") > 30))
         extra = ["n_days", "n_round_up"]
-    per_player = cur.groupBy(key).agg(*aggs)
-    return per_player.where(F.col("_eligible") == 1).select(
-        F.col(key),
-        *[F.col(f"_row.{c}").alias(c) for c in carry + ["fecha_proceso"]],
-        *extra,
-    )
+    if months:
+        ends = [F.min(F.when(F.col("_span") == month, newest_first)) for month in past]
+        aggs["month_ends"] = F.array_compact(F.array(*ends))
+        extra.append("month_ends")
+    players = kept.groupBy(key).agg(reached, *[agg.alias(name) for name, agg in aggs.items()])
+    return players.where(F.col("_eligible") == 1).select(key, *[F.col(f"_row.{c}").alias(c) for c in [*carry, "fecha_proceso"]], *extra)
 
 
 def month_end_rows(curated: DataFrame, key: str = "nickname", date: str = "fecha_proceso") -> DataFrame:

@@ -16,6 +16,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, filterfalse
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from tallyrank.llm.storage import stored
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Token ids of this many distinct words are remembered by a worker before it starts anew.
 REMEMBERED_WORDS = 600_000
+#: A worker that tokenised nothing for this many seconds forgets its words, so that the next job has the memory.
+IDLE_SECONDS = 5
 #: Pieces of one length are ranked in this many independent groups.
 RANK_GROUPS = 256
 
@@ -43,12 +46,27 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
+        self.idle = Timer(IDLE_SECONDS, self.forget)
+
+    def forget(self) -> None:
+        self.known = {"": b""}
+
+    def start(self) -> None:
+        """Keep what is known while a task runs."""
+        self.idle.cancel()
+        if self.idle.is_alive():
+            self.idle.join()
+
+    def stop(self) -> None:
+        self.idle = Timer(IDLE_SECONDS, self.forget)
+        self.idle.daemon = True
+        self.idle.start()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
+            self.forget()
         new = set(filterfalse(self.known.__contains__, chain.from_iterable(words)))
         parts = {word: self.parts(word) for word in new}
         stems = list(filterfalse(self.known.__contains__, set(chain.from_iterable(parts.values()))))
@@ -60,8 +78,11 @@ class WordTokenizer:
 
     @staticmethod
     def parts(word: str) -> tuple[str, str]:
-        """The word in lower case, and the full stop or comma after its last letter: these are tokens of their own."""
-        cut = len(word) - (word[-1] in ".," and word[-2:-1].isalpha())
+        """The word in lower case, and the full stop or comma after its last letter: these are tokens of their own.
+
+        A letter that becomes more than letters in lower case, such as İ, keeps the mark.
+        """
+        cut = len(word) - (word[-1] in ".," and word[-2:-1].lower().isalpha())
         stem = word[:cut]
         return stem.lower() if stem.isascii() else stem, word[cut:]
 
@@ -82,6 +103,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_file)
+        tokenizer.start()
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
@@ -101,6 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
                     arrays.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(arrays, names)
+        tokenizer.stop()
 
     schema = PIECES + (", ids array<int>" if with_ids else "")
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, schema)

@@ -4,7 +4,7 @@ Detected entities are gathered into one table of distinct values. Each gets a
 surrogate derived from a secret key: digits for digits in the same grouping, a
 valid card number for a valid one, a name of the same gender and script. First
 names and surnames have surrogates of their own, so a surname found after a title
-is replaced alike wherever its document repeats it, with or without the title. A
+or a common first name is replaced alike wherever its document repeats it. A
 surrogate that two entities share, or that is itself a detected entity, is
 drawn again until all differ, so distinct people stay distinct and a person
 keeps one surrogate in all documents.
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -24,18 +25,24 @@ from tallyrank.llm.storage import stored
 
 #: Capital letters of the Latin and Cyrillic scripts.
 CAPITAL = "".join(filter(str.isupper, map(chr, range(0x530))))
-TITLES = "Mr|Mrs|Ms|Herr|Frau|Señora|Señor|Madame|Monsieur|Г-н|Г-жа"
+TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Señora|Señor|Madame|Monsieur|Г-н|Г-жа"
+NAME = rf"[{CAPITAL}][^\W\d_]+"
 PATTERN = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d))"
     r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d))"
     r"|(?P<card>(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d))"
     r"|(?P<number>(?<![\d.,])\d{9,11}(?![\d.,]*\d))"
-    r"|(?:(?<!\w)(?P<title>" + TITLES + r")\.? )"
-    r"(?P<name>[^\W\d_]+(?: (?!(?:" + TITLES + r")\b)[" + CAPITAL + r"][^\W\d_]+(?![\w@])){0,2})"
+    rf"|(?:(?<!\w)(?P<title>{TITLES})\.? )(?P<name>{NAME}(?: (?!(?:{TITLES})\b){NAME}(?![\w@])){{0,2}})"
+    rf"|(?<![\w@.-])(?P<person>{NAME}(?: (?!(?:{TITLES})\b){NAME}(?![\w@])){{1,3}})"
 )
 WORD = re.compile(r"[^\W\d_]+")
 FEMALE = {"Mrs", "Ms", "Frau", "Señora", "Madame", "Г-жа"}
+#: First names that show a person without a title.
+WOMEN = set("Alice Amy Ana Andrea Angela Anna Anne Barbara Carmen Carol Christine Claudia Elena Elizabeth Emily Emma Eva Helen Jane Jennifer Jessica Julia Karen Katharina Laura Linda Lisa Lucía Margaret María Marie Mary Michelle Nancy Nicole Patricia Rachel Rebecca Sandra Sarah Sophie Susan Анна Елена Ирина Мария Наталья Ольга Татьяна".split())
+MEN = set("Alexander Andrew Anthony Antonio Carlos Charles Christopher Daniel David Edward Francisco George Hans Henry James Javier Jean John José Joseph Juan Jürgen Kevin Klaus Luis Manuel Mark Martin Matthew Michael Miguel Paul Pedro Peter Philip Pierre Richard Robert Stefan Stephen Steven Thomas William Wolfgang Александр Алексей Андрей Владимир Дмитрий Иван Сергей".split())
+#: Words that are surnames too, and stay where no title or first name stands before them.
+ALSO_WORDS = set("April August Friday January June March May Monday Sunday König Mai März Mayo Abril".split())
 #: First names by gender and script, and syllables of surnames by script.
 FIRST_NAMES = {
     ("female", "latin"): "Ada Bea Clara Dora Edith Flora Greta Helen Ida Julia Karen Laura Mona Nora Olga Paula Rita Sara Tina Vera".split(),
@@ -46,21 +53,39 @@ FIRST_NAMES = {
 SYLLABLES = {"latin": "bar del fin gor hal kem lor man nel pol ran sel tor ven wil zan".split(), "cyrillic": "бар вел гор дан жев зор кал лем мар нов пол рем сор тан фил чер".split()}
 
 
+def _person(found: re.Match) -> tuple[int, int, str] | None:
+    """Where the name in a run of capitalised words begins and ends, and its kind; None if no first name leads to a surname."""
+    words = [(word.start(), word[0]) for word in WORD.finditer(found.string, *found.span("person"))]
+    for begin, word in words[:-1]:
+        if word in WOMEN or word in MEN:
+            return begin, found.end("person"), "female name" if word in WOMEN else "male name"
+    return None
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """(begin, end, kind, value) of each entity, from left to right; the kind of a name includes its gender.
 
-    A capitalised surname that follows a title once is found everywhere in the
-    text, together with a first name before it that is known in the same way.
+    Names are capitalised words after a title, or a common first name with the
+    capitalised words after it. Their surname is then found everywhere in the
+    text, together with a first name before it that is known in the same way;
+    surnames that are common words as well are not followed.
     """
     entities, surnames, first_names = [], {}, set()
     for found in PATTERN.finditer(text):
-        kind = "name" if found["name"] else found.lastgroup
-        begin, end = found.span(kind)
-        if kind == "name":
+        if found["name"]:
+            begin, end = found.span("name")
             kind = "female name" if found["title"] in FEMALE else "male name"
-            *given, surname = found["name"].split(" ")
+        elif found["person"]:
+            if not (person := _person(found)):
+                continue
+            begin, end, kind = person
+        else:
+            kind = found.lastgroup
+            begin, end = found.span(kind)
+        if kind.endswith(" name"):
+            *given, surname = text[begin:end].split(" ")
             first_names.update(given)
-            if len(surname) > 1 and surname[0].isupper():
+            if surname not in ALSO_WORDS:
                 surnames.setdefault(surname, kind)
         entities.append((begin, end, kind, text[begin:end]))
     if not surnames:
@@ -149,16 +174,15 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """Per row of `docs`: doc_id, text with surrogates, n_entities.
 
     A null text stays null. Texts are otherwise unchanged, and equal values
-    have equal surrogates everywhere.
+    have equal surrogates everywhere. Repeated rows are each replaced, rows
+    without an id too; an empty table gives an empty one.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = _per_text(batch.column(1), lambda text: sorted({part for x in find_entities(text) for part in entity_parts(*x[2:])}))
-            keys = [k for k, each in zip(batch.column(0).to_pylist(), found) for _ in each]
-            pairs = [pair for each in found for pair in each]
-            columns = [pa.array(keys, pa.int64()), *(pa.array([x[i] for x in pairs], pa.string()) for i in (0, 1))]
-            yield pa.RecordBatch.from_arrays(columns, ["row_key", "kind", "value"])
+            parts = pa.array([[{"kind": kind, "value": value} for kind, value in each] for each in found], pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
+            yield pa.RecordBatch.from_arrays([*batch.columns, parts], ["doc_id", "text", "parts"])
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,18 +196,22 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
                 counts.append(n)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int64())], ["doc_id", "text", "n_entities"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    mentions = stored(rows.select("row_key", "text").mapInArrow(find, "row_key long, kind string, value string"))
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, "doc_id long, text string, parts array<struct<kind: string, value: string>>")
+    found = stored(found.withColumn("row_key", F.monotonically_increasing_id()))
+    # Only texts that hold entities move.
+    holders = found.where(F.size("parts") > 0)
+    mentions = holders.select("row_key", F.inline("parts"))
     chosen = stored(assign_surrogates(mentions.select("kind", "value").distinct(), key))
-    known = mentions.distinct().join(chosen, ["kind", "value"]).groupBy("row_key").agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("known"))
-    return rows.join(stored(known), "row_key", "left").select("doc_id", "text", "known").mapInArrow(replace, "doc_id long, text string, n_entities long")
+    known = mentions.join(chosen, ["kind", "value"]).groupBy("row_key").agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("known"))
+    replaced = holders.join(stored(known), "row_key").select("doc_id", "text", "known").mapInArrow(replace, "doc_id long, text string, n_entities long")
+    return replaced.unionByName(found.where(F.size("parts") == 0).select("doc_id", "text", F.lit(0).cast("long").alias("n_entities")))
 
 
 def pseudonymous_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The `documents` table with surrogates for personal data, keyed by `spark.tallyrank.surrogateKey`.
 
-    Without that setting the key is empty and anyone can repeat the mapping
-    from guessed originals; set one for data that leave the cluster.
+    Without that setting each run draws a key of its own, so surrogates cannot
+    be traced back, nor matched with those of another run.
     """
-    key = spark.conf.get("spark.tallyrank.surrogateKey", "")
+    key = spark.conf.get("spark.tallyrank.surrogateKey", None) or secrets.token_hex(32)
     return replace_entities(spark.read.parquet(f"{tables}/documents.parquet"), key)

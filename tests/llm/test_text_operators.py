@@ -225,7 +225,7 @@ def test_packing(docs, nothing, rows):
 
 def test_words_have_the_ids_of_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    text = "A'll, x.. B.a., É. 12. 1, ab'S. ..., it's. İx. ΣΑΣ. \u00a0a. e\u0301.\n\n Ünï, CODE."
+    text = "A'll, x.. B.a., É. 12. 1, ab'S. ..., it's. İx. ΣΑΣ. TATİLİ. İ, Iİ. \u00a0a. e\u0301.\n\n Ünï, CODE."
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
     assert packing.WordTokenizer(path).encode([text])[0] == np.array(expected, "<u4").tobytes()
 
@@ -296,12 +296,34 @@ def test_surnames_keep_one_surrogate(spark):
     texts = ["Mr Smith said no. Mr Smith went home. Smith slept, and John Smith too.", "Mr John Smith met Mrs Jones; John Smith left.", "A smith and Smithson."]
     found = [row.text for row in surrogates.replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
     family = re.match(r"Mr (\w+) said no", found[0])[1]
-    assert found[0] == texts[0].replace("Smith", family) and family != "Smith"
     given, other = re.match(rf"Mr (\w+) {family} met Mrs (\w+);", found[1]).groups()
+    assert found[0] == texts[0].replace("John", given).replace("Smith", family)
     assert found[1] == f"Mr {given} {family} met Mrs {other}; {given} {family} left."
     assert len({given, other, family, "John", "Jones", "Smith"}) == 6 and found[2] == texts[2]
 
 
+def test_names_and_the_words_around_them(spark):
+    """The people in these texts are made up."""
+    cases = {
+        "Mr and Mrs Smith left.": ["Smith"],
+        "Ms president spoke, Mr said.": [],
+        "Mr May left in May.": ["May"],
+        "Dr Jane Doe came; Doe sat.": ["Jane Doe", "Doe"],
+        "Yesterday John Smith of Leeds met Ann Lee Other.": ["John Smith"],
+        "General Public License, Apache License, The The": [],
+    }
+    for text, names in cases.items():
+        assert [x[3] for x in surrogates.find_entities(text)] == names, text
+    schema = "doc_id long, text string, known string, parts int"
+    rows = [(1, "Mr May left in May.", "x", 1), (1, "Mr May left in May.", "x", 1), (None, "Dr Jane Doe", "x", 1), (2, "word " * 50_000 + "Mr Doe", "x", 1), (3, None, None, None)]
+    docs = spark.createDataFrame(rows, schema)
+    found = sorted(surrogates.replace_entities(docs, "key").collect(), key=lambda row: (row.doc_id or 0, row.text or ""))
+    assert len(found) == 5 and [row.n_entities for row in found] == [1, 1, 1, 1, 0]
+    assert found[1].text == found[2].text and re.fullmatch(r"Mr (?!May)\w+ left in May\.", found[1].text)
+    assert found[3].text.endswith(found[0].text.split(" ")[-1])
+    assert surrogates.replace_entities(docs.limit(0), "key").count() == 0
+
+
 def test_pipeline_keeps_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     sizes = [docs.count()]

@@ -30,7 +30,7 @@ CHARACTERS = 2
 DIRECTIONS = 64
 CHARACTER_BITS = 7
 #: Entries that prefixes must reach over all trees: this share of a shard, and at least so many.
-ENOUGH_SHARE, ENOUGH = 0.35, 1000
+ENOUGH_SHARE, ENOUGH = 0.35, 2500
 SHARD_ROWS = 1 << 16
 #: Queries that one pass over the vectors answers.
 QUERIES = 1 << 16

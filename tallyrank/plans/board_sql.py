@@ -75,6 +75,16 @@ eligible AS (
   WHERE fecha_proceso BETWEEN m0 AND snap AND days_played * 24 + hours_played >= 5
 )"""
 
+# The ranking jobs see one row per nickname and date, and judge the hours by it.
+RANKED = f"""
+eligible AS (
+  SELECT DISTINCT nickname FROM (
+    SELECT nickname, days_played * 24 + hours_played AS hours,
+           row_number() OVER (PARTITION BY nickname, fecha_proceso ORDER BY {DAY_ORDER}) AS rn
+    FROM player_states, params WHERE fecha_proceso BETWEEN m0 AND snap
+  ) WHERE rn = 1 AND hours >= 5
+)"""
+
 CURRENT_DAYS = f"""
 current_days AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -85,7 +95,7 @@ current_days AS (
 )"""
 
 CURRENT_RANKING_SQL = f"""
-WITH {PARAMS}, {ELIGIBLE}, {CURRENT_DAYS},
+WITH {PARAMS}, {RANKED}, {CURRENT_DAYS},
 newest AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY nickname ORDER BY fecha_proceso DESC) AS rn FROM current_days
@@ -103,7 +113,7 @@ FROM scored
 """
 
 AVERAGE_HOURS_SQL = f"""
-WITH {PARAMS}, {ELIGIBLE}, {CURRENT_DAYS},
+WITH {PARAMS}, {RANKED}, {CURRENT_DAYS},
 gains AS (
   SELECT nickname,
          days_played * 24 + hours_played + CASE WHEN minutes_played > 30 THEN 1 ELSE 0 END
@@ -158,7 +168,7 @@ def _slot(metric: str, k: int) -> str:
 
 
 MONTHLY_HISTORY_SQL = f"""
-WITH {PARAMS}, {ELIGIBLE}, {SLOTS},
+WITH {PARAMS}, {RANKED}, {SLOTS},
 vals AS (
   SELECT nickname, slot, kda, {r2('dmg_done', '60 * ' + MINUTES)} AS dps,
          shot_acc_ratio AS ed, headshot_acc_ratio AS eh
@@ -219,7 +229,7 @@ SELECT player_states.* FROM player_states, params WHERE fecha_proceso BETWEEN m0
 """
 
 REGISTER_VIEWS_SQL = f"""
-WITH {PARAMS}, {ELIGIBLE}
+WITH {PARAMS}, {RANKED}
 SELECT v.view_name, CAST((SELECT count(*) FROM eligible) AS BIGINT) AS row_count
 FROM (VALUES ('current_month'), ('history'), ('hjum')) v(view_name)
 """

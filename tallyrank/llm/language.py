@@ -1,15 +1,19 @@
 """Language-model scores of documents by a hashed maximum-entropy model.
 
 The next token is predicted in three factors. First its class and then its
-group within the class, each by a softmax over weights of the words before it:
-the last one, the one before that (a skip), and both together, all hashed into
-tables of fixed size. The last factor is the token's share of its group, from
-counts over the whole training corpus. Frequent tokens are groups of their own;
-the others are grouped by their ending.
-
-Weights are trained in one pass over all training documents: tasks update their
-own copy by adaptive gradients, and the copies are averaged, chunk by chunk, in
-tasks. Counts of frequent tokens travel with the model; the rest are joined.
+group within the class, each by a softmax that starts at their shares of the
+corpus and adds weights of the words before it: the last one, the one before
+that (a skip), and both together, all hashed into tables of fixed size. The last
+factor is the token's share of its group, from counts over the whole training
+corpus. Frequent tokens are groups of their own; the others are grouped by
+their ending.
+
+All the model needs to know of the corpus is how often each group follows each
+pair of groups, so this is counted once. Training then goes over these counts
+in rounds: all tasks start from the same weights, add up what the model expects
+of their share, and one step moves the weights towards what was observed. Sums
+are of whole numbers, so scores don't depend on how files are split. Counts of
+frequent tokens travel with the model; the rest are joined.
 """
 
 from __future__ import annotations
@@ -29,12 +33,16 @@ from tallyrank.llm.text import LOWER, NOT_SPACE, Block, find_words, hash_spans,
 WIDTH = 32
 OWN_GROUPS, ENDING_GROUPS = 24 * WIDTH, 8 * WIDTH
 #: Rows of the two weight tables, for classes and for groups within them.
-CLASS_ROWS, GROUP_ROWS = 1 << 12, 1 << 14
+CLASS_ROWS, GROUP_ROWS = 1 << 13, 1 << 15
+#: Groups of one word before a token, 0 where there is none.
+BEFORE = OWN_GROUPS + ENDING_GROUPS + 1
 #: Most tokens whose counts travel with the model.
 COMMON_TOKENS = 1 << 18
 ENDING_BYTES = 3
 BATCH_TOKENS = 1 << 14
-RATE = 0.3
+ROUNDS = 4
+#: Weight of the pull back to shares of the corpus, in tokens, and the share of each step that the next repeats.
+PULL, MOMENTUM = 5.0, 0.5
 CHUNKS = 64
 END = np.uint64(0x0123456789ABCDEF)
 
@@ -109,99 +117,154 @@ def fit_vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def contexts(found: Tokens, groups: np.ndarray) -> np.ndarray:
-    """Hashes of four features of the words before each token: none, the last, the one before it, both."""
-    last, skipped = np.full(len(groups), -1), np.full(len(groups), -1)
-    last[1:], skipped[2:] = groups[:-1], groups[:-2]
+    """The groups of the two words before each token, in one number."""
+    last, skipped = np.zeros(len(groups), np.int64), np.zeros(len(groups), np.int64)
+    last[1:], skipped[2:] = groups[:-1] + 1, groups[:-2] + 1
     begin = found.bounds[:-1]
-    last[begin] = skipped[begin] = -1
+    last[begin] = skipped[begin] = 0
     second = begin + 1
-    skipped[second[second < found.bounds[1:]]] = -1
-    last, skipped = (last + 1).astype(np.uint64), (skipped + 1).astype(np.uint64)
-    both = last * np.uint64(4096) + skipped
-    return mix(np.stack([np.zeros_like(last), last + np.uint64(1 << 40), skipped + np.uint64(2 << 40), both + np.uint64(3 << 40)], axis=1))
+    skipped[second[second < found.bounds[1:]]] = 0
+    return skipped * BEFORE + last
 
 
-def _softmax(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = table[rows[:, 0]]
+def count_followers(vocabulary: Broadcast):
+    """(text) to (context, follower, n): how often each group follows each context, summed over blocks."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(0), 1 << 23):
+                found = tokens(block)
+                groups = vocabulary.value.look_up(found)[1]
+                both, n = np.unique(contexts(found, groups) * BEFORE + groups, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array((both // BEFORE).astype(np.int32)), pa.array((both % BEFORE).astype(np.int16)), pa.array(n)], ["context", "follower", "n"])
+
+    return count
+
+
+class Shares(NamedTuple):
+    """Natural logarithms of the mass of classes, and of groups by class: what the softmaxes start from."""
+
+    classes: np.ndarray
+    groups: np.ndarray
+
+
+def shares(vocabulary: Vocabulary) -> Shares:
+    mass = 10 ** vocabulary.mass.reshape(-1, WIDTH)
+    return Shares(np.log(mass.sum(axis=1)).astype(np.float32), np.log(mass).astype(np.float32))
+
+
+def _rows(context: np.ndarray, label: np.ndarray | None = None) -> np.ndarray:
+    """Rows of the three features of each context: in the class table, or with `label` in the group table."""
+    skipped, last = np.divmod(context.astype(np.uint64), np.uint64(BEFORE))
+    features = mix(np.stack([last + np.uint64(1 << 40), skipped + np.uint64(2 << 40), context.astype(np.uint64) + np.uint64(3 << 40)], axis=1))
+    if label is None:
+        return (features % np.uint64(CLASS_ROWS)).astype(np.int64)
+    return (mix(features + label.astype(np.uint64)[:, None]) % np.uint64(GROUP_ROWS)).astype(np.int64) + CLASS_ROWS
+
+
+def _softmax(start: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    logits = start + weights[rows[:, 0]]
     for column in range(1, rows.shape[1]):
-        logits = logits + table[rows[:, column]]
+        logits += weights[rows[:, column]]
     logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
-    return logits / logits.sum(axis=1, keepdims=True)
-
+    logits /= logits.sum(axis=1, keepdims=True)
+    return logits
 
-def _rows(context: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of the class table, and of the group table, where the class is part of the feature."""
-    classes = (context % np.uint64(CLASS_ROWS)).astype(np.int64)
-    groups = mix(context + label.astype(np.uint64)[:, None]) % np.uint64(GROUP_ROWS)
-    return classes, groups.astype(np.int64)
 
-
-def log_chances(weights: np.ndarray, context: np.ndarray, groups: np.ndarray) -> np.ndarray:
+def log_chances(weights: np.ndarray, start: Shares, context: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """log10 of the probability of each token's group after its context."""
-    found = np.zeros(len(groups))
-    for first in range(0, len(groups), BATCH_TOKENS):
-        part = slice(first, first + BATCH_TOKENS)
-        label, member = np.divmod(groups[part], WIDTH)
+    both, place = np.unique(context * BEFORE + groups, return_inverse=True)
+    found = np.zeros(len(both))
+    for first in range(0, len(both), BATCH_TOKENS):
+        before, group = np.divmod(both[first : first + BATCH_TOKENS], BEFORE)
+        label, member = np.divmod(group, WIDTH)
         at = np.arange(len(label))
-        by_class, by_group = _rows(context[part], label)
-        found[part] = np.log10(_softmax(weights[:CLASS_ROWS], by_class)[at, label]) + np.log10(_softmax(weights[CLASS_ROWS:], by_group)[at, member])
-    return found
+        by_class = _softmax(start.classes, weights, _rows(before))[at, label]
+        by_group = _softmax(start.groups[label], weights, _rows(before, label))[at, member]
+        found[first : first + BATCH_TOKENS] = np.log10(by_class) + np.log10(by_group)
+    return found[place]
 
 
-class Trainer:
-    """Adaptive gradient steps on one copy of the weights."""
+def _add(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add a row of `values` to each of the rows of `total` that its features have."""
+    for column in range(rows.shape[1]):
+        cells = rows[:, column, None] * WIDTH + np.arange(WIDTH)
+        total += np.bincount(cells.reshape(-1), values.reshape(-1), len(total))
 
-    def __init__(self):
-        self.weights = np.zeros((CLASS_ROWS + GROUP_ROWS, WIDTH), np.float32)
-        self.squares = np.full_like(self.weights, 1e-3)
-        self.seen = 0
 
-    def step(self, context: np.ndarray, groups: np.ndarray) -> None:
-        label, member = np.divmod(groups, WIDTH)
-        by_class, by_group = _rows(context, label)
-        for first, last, rows, target in ((0, CLASS_ROWS, by_class, label), (CLASS_ROWS, None, by_group, member)):
-            table, squares = self.weights[first:last], self.squares[first:last]
-            error = _softmax(table, rows)
-            error[np.arange(len(target)), target] -= 1
-            cells = (rows[:, :, None] * WIDTH + np.arange(WIDTH)).reshape(-1)
-            slope = np.bincount(cells, np.repeat(error[:, None], rows.shape[1], axis=1).reshape(-1), table.size).reshape(table.shape) / len(target) ** 0.5
-            squares += slope**2
-            table -= RATE * slope / np.sqrt(squares)
-        self.seen += len(groups)
+def _followers(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
+    """(context, label, n of each member) of a batch of counts: first by class, where label is None, then within classes."""
+    lists = batch.column(1)
+    entries = lists.flatten()
+    follower, n = (entries.field(k).to_numpy() for k in (0, 1))
+    row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    context = batch.column(0).to_numpy().astype(np.int64)
+    label, member = np.divmod(follower.astype(np.int64), WIDTH)
+    yield context, None, np.bincount(row * WIDTH + label, n, len(context) * WIDTH).reshape(-1, WIDTH)
+    both, place = np.unique(row * WIDTH + label, return_inverse=True)
+    yield context[both // WIDTH], both % WIDTH, np.bincount(place * WIDTH + member, n, len(both) * WIDTH).reshape(-1, WIDTH)
 
 
-def train(docs: DataFrame, vocabulary: Broadcast) -> np.ndarray:
-    """Weights from one pass over the texts of `docs`, averaged over tasks by the tokens each has seen."""
+def sum_cells(followers: DataFrame, start: Shares, scale: float, weights: Broadcast | None) -> np.ndarray:
+    """What `weights` expect in each of their cells, or without them what was observed.
+
+    Terms are whole numbers of 1 / `scale`, and all of a sum is below 2 ** 53,
+    so the result is the same in any order.
+    """
+    size = (CLASS_ROWS + GROUP_ROWS) * WIDTH
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer()
+        total = np.zeros(size)
         for batch in batches:
-            for block in text_blocks(batch.column(0)):
-                found = tokens(block)
-                groups = vocabulary.value.look_up(found)[1]
-                context = contexts(found, groups)
-                for first in range(0, len(groups), BATCH_TOKENS):
-                    trainer.step(context[first : first + BATCH_TOKENS], groups[first : first + BATCH_TOKENS])
-        if trainer.seen:
-            parts = [x.tobytes() for x in np.array_split(trainer.weights * np.float32(trainer.seen), CHUNKS)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(CHUNKS), pa.int32()), pa.array([trainer.seen] * CHUNKS), pa.array(parts, pa.binary())], ["chunk", "seen", "weights"])
+            for context, label, n in _followers(batch):
+                for first in range(0, len(context), BATCH_TOKENS):
+                    part = slice(first, first + BATCH_TOKENS)
+                    own = None if label is None else label[part]
+                    rows, values = _rows(context[part], own), n[part]
+                    if weights is not None:
+                        chances = _softmax(start.classes if own is None else start.groups[own], weights.value, rows)
+                        values = chances * values.sum(axis=1, keepdims=True)
+                    _add(total, rows, np.floor(values * scale))
+        parts = [x.tobytes() for x in np.array_split(total, CHUNKS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(CHUNKS), pa.int32()), pa.array(parts, pa.binary())], ["chunk", "cells"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, list] = {}
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for chunk, seen, part in zip(*(column.to_pylist() for column in batch.columns)):
-                own = sums.setdefault(chunk, [0, 0])
-                own[0], own[1] = own[0] + seen, own[1] + np.frombuffer(part, np.float32).astype(float)
+            for chunk, part in zip(*(column.to_pylist() for column in batch.columns)):
+                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(part)
         if sums:
-            parts = [(total / seen).astype(np.float32).tobytes() for seen, total in sums.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x[0] for x in sums.values()]), pa.array(parts, pa.binary())], ["chunk", "seen", "weights"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["chunk", "cells"])
+
+    schema = "chunk int, cells binary"
+    parts = followers.mapInArrow(learn, schema).repartition("chunk").mapInArrow(add, schema).collect()
+    cells = np.frombuffer(b"".join(row[1] for row in sorted(parts))) if parts else np.zeros(size)
+    return cells.reshape(-1, WIDTH) / scale
+
 
-    schema = "chunk int, seen long, weights binary"
-    parts = docs.select("text").mapInArrow(learn, schema).repartition("chunk").mapInArrow(add, schema).collect()
-    if not parts:
-        return np.zeros((CLASS_ROWS + GROUP_ROWS, WIDTH), np.float32)
-    return np.frombuffer(b"".join(row[2] for row in sorted(parts)), np.float32).reshape(-1, WIDTH)
+def train(docs: DataFrame, vocabulary: Broadcast) -> np.ndarray:
+    """Weights after `ROUNDS` shared steps over the texts of `docs`.
+
+    A step divides the gap between observed and expected counts by the counts
+    themselves, since frequent features need no more steps than rare ones.
+    """
+    context = docs.sparkSession.sparkContext
+    counts = docs.select("text").mapInArrow(count_followers(vocabulary), "context int, follower short, n long")
+    counts = counts.groupBy("context", "follower").agg(F.sum("n").alias("n"))
+    followers = stored(counts.groupBy("context").agg(F.collect_list(F.struct("follower", "n")).alias("followers")))
+    start = shares(vocabulary.value)
+    # Every token counts once for each of three features, which may share a row.
+    scale = 2.0 ** (50 - int(vocabulary.value.total).bit_length())
+    observed = sum_cells(followers, start, scale, None)
+    weights, step = np.zeros_like(observed), np.zeros_like(observed)
+    for _ in range(ROUNDS):
+        shared = context.broadcast(weights.astype(np.float32))
+        expected = sum_cells(followers, start, scale, shared)
+        shared.destroy()
+        step = MOMENTUM * step + (observed - expected - PULL * weights) / (np.maximum(3 * expected, observed) + PULL)
+        weights = weights + step
+    return weights.astype(np.float32)
 
 
 def score_language(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -217,7 +280,7 @@ def score_language(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = stored(counts.groupBy("token").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
     vocabulary = spark.sparkContext.broadcast(fit_vocabulary(counts))
     weights = spark.sparkContext.broadcast(train(training, vocabulary))
-    total = vocabulary.value.total
+    start, total = shares(vocabulary.value), vocabulary.value.total
     each = float(np.log10(total + 0.5 * (vocabulary.value.distinct + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +291,7 @@ def score_language(docs: DataFrame, training: DataFrame) -> DataFrame:
                 n, groups = known_tokens.look_up(found)
                 known, begin = n > 0, found.bounds[:-1]
                 counted = np.where(known, np.log10(np.maximum(n, 0) + 0.5), 0)
-                model = log_chances(weights.value, contexts(found, groups), groups) - known_tokens.mass[groups]
+                model = log_chances(weights.value, start, contexts(found, groups), groups) - known_tokens.mass[groups]
                 sums = [np.add.reduceat(x, begin) for x in (known.astype(np.int64), counted, counted + model)]
                 rare = np.flatnonzero(~known)
                 offsets = pa.array(np.searchsorted(rare, found.bounds).astype(np.int32))

@@ -77,6 +77,12 @@ def test_exact_duplicates(spark, docs, rows, nothing):
     assert not any(row.kept for row in again) and spark.table(index.name).count() == len(plain)
     assert exact.drop_duplicates(docs, exact.DigestIndex(spark, f"digests_{uuid.uuid4().hex}", 4)).count() == len(plain)
     assert exact.deduplicate(nothing, index).count() == 0
+    with exact.new_index(spark) as other:
+        ranged = exact.deduplicate(docs, other, 3)
+        assert exact.deduplicate(docs, other, 2).where("kept").isEmpty()
+    assert not spark.catalog.tableExists(other.name)
+    columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
+    assert collections.Counter(map(tuple, ranged.select(columns).collect())) == collections.Counter(tuple(row[c] for c in columns) for row in found)
 
 
 def test_near_duplicates(docs, nothing):
@@ -266,6 +272,19 @@ def test_language_scores(docs, nothing, rows):
     assert language.score_language(nothing, nothing).count() == 0
 
 
+def test_language_scores_learn_from_order(spark):
+    """Made-up texts of phrases whose words follow each other; texts that were not learned from score better than by counts."""
+    phrases = [prose(k, 6) for k in range(40)]
+    draw = random.Random(8)
+    rows = [(k, " ".join(word for _ in range(12) for word in draw.choice(phrases))) for k in range(300)]
+    found = []
+    for parts in (1, 5):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        found.append(sorted(language.score_language(docs, docs.where("doc_id < 200")).where("doc_id >= 200").collect()))
+    assert found[0] == found[1]
+    assert all(row.score > 0.8 * row.base_score for row in found[0])
+
+
 def test_urls(spark):
     rows = [
         (1, "http://A.Example.NET/en/x?y", "example.net/en/", "allow"), (2, "https://example.net/de/", "net/", "block"),

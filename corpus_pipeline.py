@@ -8,8 +8,6 @@ and reads it again, so a lost executor repeats at most one stage.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrank.llm import contamination, exact, near, packing, toxicity
@@ -23,7 +21,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 def remove_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of equal texts, checked against a new index."""
-    return exact.drop_duplicates(docs, exact.DigestIndex(spark, f"text_digests_{uuid.uuid4().hex}"))
+    with exact.new_index(spark) as index:
+        return exact.drop_duplicates(docs, index, exact.BATCHES)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

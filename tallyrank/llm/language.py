@@ -39,10 +39,10 @@ BEFORE = OWN_GROUPS + ENDING_GROUPS + 1
 #: Most tokens whose counts travel with the model.
 COMMON_TOKENS = 1 << 18
 ENDING_BYTES = 3
-BATCH_TOKENS = 1 << 14
-ROUNDS = 4
+BATCH_TOKENS = 1 << 12
+ROUNDS = 3
 #: Weight of the pull back to shares of the corpus, in tokens, and the share of each step that the next repeats.
-PULL, MOMENTUM = 5.0, 0.5
+PULL, MOMENTUM = 5.0, 0.3
 CHUNKS = 64
 END = np.uint64(0x0123456789ABCDEF)
 
@@ -186,13 +186,6 @@ def log_chances(weights: np.ndarray, start: Shares, context: np.ndarray, groups:
     return found[place]
 
 
-def _add(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add a row of `values` to each of the rows of `total` that its features have."""
-    for column in range(rows.shape[1]):
-        cells = rows[:, column, None] * WIDTH + np.arange(WIDTH)
-        total += np.bincount(cells.reshape(-1), values.reshape(-1), len(total))
-
-
 def _followers(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
     """(context, label, n of each member) of a batch of counts: first by class, where label is None, then within classes."""
     lists = batch.column(1)
@@ -222,10 +215,17 @@ def sum_cells(followers: DataFrame, start: Shares, scale: float, weights: Broadc
                     part = slice(first, first + BATCH_TOKENS)
                     own = None if label is None else label[part]
                     rows, values = _rows(context[part], own), n[part]
-                    if weights is not None:
+                    if weights is None:
+                        row, member = np.nonzero(values)
+                        rows, values = rows[row], values[row, member]
+                    else:
+                        member = np.arange(WIDTH)
                         chances = _softmax(start.classes if own is None else start.groups[own], weights.value, rows)
-                        values = chances * values.sum(axis=1, keepdims=True)
-                    _add(total, rows, np.floor(values * scale))
+                        values = (chances * values.sum(axis=1, keepdims=True)).reshape(-1)
+                    values = np.floor(values * scale)
+                    for feature in rows.T:
+                        cells = feature * WIDTH + member if weights is None else (feature[:, None] * WIDTH + member).reshape(-1)
+                        np.add.at(total, cells, values)
         parts = [x.tobytes() for x in np.array_split(total, CHUNKS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(CHUNKS), pa.int32()), pa.array(parts, pa.binary())], ["chunk", "cells"])
 

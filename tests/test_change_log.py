@@ -10,6 +10,7 @@ from tallyrank.operators import changes, cleaning
 from tallyrank.schemas import CURATED_SCHEMA, RAW_SCHEMA
 from tallyrank.sources import storage
 from tallyrank.sources.change_log import ChangeLog
+from tallyrank.streaming.curation import curate_stream
 
 
 def line(nick, points, date):
@@ -50,6 +51,24 @@ def test_late_date_corrects_the_dates_after_it(spark, log):
     assert states(again.rows()) == [("a", 1, 20250401), ("a", 2, 20250411), ("b", 1, 20250402), ("b", 7, 20250411)]
 
 
+def test_a_run_curates_its_files_once(spark, log, tmp_path, monkeypatch):
+    """However many micro-batches the files make; only an earlier date is a reason to curate again."""
+    curate, begun = log.curate, []
+    monkeypatch.setattr(log, "curate", lambda raw, first: (begun.append(first), curate(raw, first)))
+    landing, checkpoint = f"{tmp_path}/landing", f"{tmp_path}/checkpoint"
+
+    def land(*rows):
+        for row in rows:
+            spark.createDataFrame([row], RAW_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        curate_stream(spark, landing, log, checkpoint, max_files_per_trigger=1)
+
+    land(line("a", 2, 20250410), line("a", 2, 20250411), line("c", 1, 20250412))
+    assert begun == [20250410] and states(log.landed()) == [("a", 2, 20250410), ("c", 1, 20250412)]
+    land(line("d", 1, 20250413), line("c", 1, 20250409))
+    assert begun == [20250410, 20250413, 20250409]
+    assert states(log.landed()) == [("a", 2, 20250410), ("c", 1, 20250409), ("d", 1, 20250413)]
+
+
 def test_only_the_snapshot_moves(spark, log):
     """The history side of the comparison is read in its buckets, without a shuffle."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -47,6 +47,13 @@ def test_a_failed_first_page_is_reported(spark):
     assert [tuple(r) for r in found] == [("20250502", 1, "bad_status", 503, 0), ("20250503", 1, "missing", None, 0)]
 
 
+def test_pages_are_parsed_once_for_all_verdicts(spark):
+    columns = "fecha_proceso string, page_no int, url string, status int, fetched_at timestamp, html string, fetch_id long"
+    landed = spark.createDataFrame([("20250502", 1, "u/", 503, None, None, 1)], columns)
+    for report in (pages.page_problems, pages.audit_pages):
+        assert "MapInArrow" not in report(landed)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_newest_rows_of_a_shared_name(spark):
     rows = [("a", 1, 5), ("a", 2, 6), ("a", 2, 7), ("b", 1, 8)]
     df = spark.createDataFrame(rows, "nickname string, fecha_proceso int, position int")

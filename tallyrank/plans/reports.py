@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrank.operators import coverage, standings
+from tallyrank.operators.ordering import pin
+from tallyrank.operators.pages import latest_pages
 from tallyrank.plans.board import current_ranking
 from tallyrank.plans.landing import all_pages
 from tallyrank.sources.tables import board_snapshots, player_states
@@ -29,7 +31,8 @@ def playtime_bias(spark: SparkSession, tables_dir: str, run_dates: Sequence) ->
 
 def daily_board_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Board lines, nicknames and pages of every snapshot date."""
-    pages = all_pages(spark, tables_dir)
+    # Pinned, so that loading and auditing share one parse.
+    pages = pin(latest_pages(all_pages(spark, tables_dir)))
     return coverage.daily_board_volume(coverage.with_landed(board_snapshots(spark, tables_dir), pages), pages)
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.numeric import skill_score, total_minutes
 from tallyrank.operators import coverage, standings
+from tallyrank.operators import pages as pg
 from tallyrank.operators.ordering import number_in_order
 from tallyrank.operators.snapshots import current_month_players
+from tallyrank.plans import reports
 from tallyrank.schemas import PAGES_SCHEMA, RAW_SCHEMA
 from tallyrank.sources.tables import player_states
 
@@ -96,3 +98,15 @@ def test_daily_board_volume(spark):
     pages = spark.createDataFrame([page], PAGES_SCHEMA)
     found = coverage.daily_board_volume(coverage.with_landed(raw, pages), pages)
     assert sorted(tuple(row) for row in found.collect()) == [("20250401", 2, 2, None, None), ("20250402", 0, 0, None, 0)]
+
+
+def test_daily_board_volume_parses_pages_once(spark, tmp_path, monkeypatch):
+    parse, calls = pg.parse_pages, []
+    monkeypatch.setattr(pg, "parse_pages", lambda pages: (calls.append(1), parse(pages))[1])
+    page = {"fecha_proceso": "20250402", "page_no": 1, "status": 503, "fetch_id": 1, "url": "u", "html": ""}
+    tables = {"board_snapshots": ([line("20250401", "a", "1")], RAW_SCHEMA), "board_pages": ([page], PAGES_SCHEMA), "landed_pages": ([], PAGES_SCHEMA)}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = reports.daily_board_volume(spark, str(tmp_path))
+    assert sorted(tuple(row) for row in found.collect()) == [("20250401", 1, 1, None, None), ("20250402", 0, 0, None, 0)]
+    assert calls == [1] and "MapInArrow" not in found._jdf.queryExecution().executedPlan().toString()

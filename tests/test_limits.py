@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyrank.functions.html import parse_page
 from tallyrank.functions.numeric import round_ratio
-from tallyrank.operators import pages, snapshots
+from tallyrank.operators import pages, ranking, snapshots
+from tallyrank.schemas import CURATED_SCHEMA
 from tallyrank.sources import storage
 
 
@@ -54,6 +56,20 @@ def test_pages_are_parsed_once_for_all_verdicts(spark):
         assert "MapInArrow" not in report(landed)._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("job", [ranking.history_long])
+def test_a_shared_name_is_reduced_before_it_moves(spark, job):
+    """Every shuffle of the history slots takes in aggregated rows, never all rows of a nickname."""
+    # Made-up rows: 6 hours played; only name and date matter.
+    rows = [(1, "Player", 1, 0, 1, 0, 0, None, 0, 0, 0, 0.0, None, 0, None, 0, 6, 0, date) for date in (20250110, 20250301, 20250302, 20250410)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    found = job(spark.createDataFrame(rows, CURATED_SCHEMA), "2025-04-21")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = plan.split("Exchange ")[1:]
+    assert shuffles and all("Aggregate" in below for below in shuffles)
+    assert sorted((row.slot, row.fecha_proceso) for row in found.collect()) == [(1, 20250302), (2, 20250110)]
+
+
 def test_newest_rows_of_a_shared_name(spark):
     rows = [("a", 1, 5), ("a", 2, 6), ("a", 2, 7), ("b", 1, 8)]
     df = spark.createDataFrame(rows, "nickname string, fecha_proceso int, position int")

@@ -56,7 +56,7 @@ def test_pages_are_parsed_once_for_all_verdicts(spark):
         assert "MapInArrow" not in report(landed)._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [ranking.history_long])
+@pytest.mark.parametrize("job", [ranking.history_long, ranking.recency_slots])
 def test_a_shared_name_is_reduced_before_it_moves(spark, job):
     """Every shuffle of the history slots takes in aggregated rows, never all rows of a nickname."""
     # Made-up rows: 6 hours played; only name and date matter.

@@ -156,6 +156,32 @@ def test_documents_connected_by_lines_are_one_class(spark):
     assert {row.doc_id: row.class_id for row in found} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6}
 
 
+def test_links_in_large_groups_are_counted_not_listed(spark, monkeypatch):
+    """Made-up variants of one line, with one or two words changed; many, but not all, match each other."""
+    original, draw = prose(41, 100), random.Random(42)
+    texts = [original] + [[f"v{k}w{at}" if at in changed else word for at, word in enumerate(original)] for k in range(300) for changed in [draw.sample(range(100), 1 + k % 2)]]
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string").repartition(3).cache()
+    sets, matches = [shingles(" ".join(text)) for text in texts], collections.defaultdict(list)
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            matches[a].append(b)
+            matches[b].append(a)
+    expected = {k: (len(matches[k]), [0] if any(x < k for x in matches[k]) else []) for k in range(len(sets))}
+    stored, written = lines.stored, []
+
+    def counted(df):
+        table = stored(df)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(lines, "stored", counted)
+    for size in (lines.BLOCK_SETS, 40):
+        monkeypatch.setattr(lines, "BLOCK_SETS", size)
+        assert {row.doc_id: (row.n_links, row.removed_lines) for row in lines.repeated_lines(docs).collect()} == expected
+    pairs = sum(map(len, matches.values())) // 2
+    assert pairs < len(sets) * (len(sets) - 1) / 2 and max(written) < pairs / 2
+
+
 def test_contamination(spark, docs, nothing, rows):
     items = [(1, " ".join(prose(1, 30))), (2, "Two WORDS"), (3, None), (None, "two"), (4, "..."), (5, " ".join(prose(5, 20_000)[700:713]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

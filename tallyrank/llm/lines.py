@@ -46,15 +46,20 @@ def line_block(block: Block) -> tuple[Block, np.ndarray]:
     return Block(0, len(offsets) - 1, block.data, offsets), begins
 
 
-def line_shingles(lines: Block, ranks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each line in order of `ranks` (else of hash), the line of each, and where lines begin."""
+def line_shingles(lines: Block, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of each line in order of `ranks`, the line of each, and where lines begin."""
     words = find_words(lines)
     windows = word_windows(words.hashes, words.bounds, SHINGLE_WORDS)
-    place = windows.text
-    if ranks is not None:
-        place = (place << COUNT_BITS) | ranks[windows.hashes >> np.uint64(64 - COUNT_BITS)]
-    order = np.lexsort((windows.hashes, place))
-    hashes, line = windows.hashes[order], windows.text[order]
+    place = (windows.text << COUNT_BITS) | ranks[windows.hashes >> np.uint64(64 - COUNT_BITS)]
+    # One number holds the place and as much of the rest of the hash as fits; that nearly always settles the order.
+    spare = 63 - COUNT_BITS - lines.last.bit_length()
+    key = (place << spare) | ((windows.hashes << np.uint64(COUNT_BITS)) >> np.uint64(64 - spare)).astype(np.int64)
+    order = np.argsort(key)
+    key, hashes = key[order], windows.hashes[order]
+    if ((key[1:] == key[:-1]) & (hashes[1:] != hashes[:-1])).any():
+        order = np.lexsort((windows.hashes, place))
+        hashes = windows.hashes[order]
+    line = windows.text[order]
     fresh = np.ones(len(hashes), bool)
     fresh[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
     hashes, line = hashes[fresh], line[fresh]
@@ -65,14 +70,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1 << COUNT_BITS, np.int64)
     for batch in batches:
         for block in text_blocks(batch.column(0), HASHED_BYTES):
-            hashes = line_shingles(line_block(block)[0])[0]
+            words = find_words(line_block(block)[0])
+            hashes = word_windows(words.hashes, words.bounds, SHINGLE_WORDS).hashes
             total += np.bincount((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
     cells = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
 
 def shingle_ranks(docs: DataFrame) -> np.ndarray:
-    """The rank of each hash range, rare ones first, by how many lines hold its shingles; the number of ranges is fixed."""
+    """The rank of each hash range, rare ones first, by how often its shingles occur; the number of ranges is fixed."""
     total = np.zeros(1 << COUNT_BITS, np.int64)
     found = docs.select("text").mapInArrow(_count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     total[found.column("cell").to_numpy()] = found.column("n").to_numpy()
@@ -306,16 +312,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     matches = stored(matching_lines(docs, lines, first, ranks))
     linked = matches.groupBy(F.col("shingles").alias("a")).agg(F.min(F.struct(*PLACE)).alias("linked"), F.sum("links").alias("links"))
     judged = first.join(linked, first["shingles"] == linked["a"], "left").where("times > 1 OR links > 0")
-    judged = stored(judged.select("shingles", F.least("first", "linked").alias("earliest"), F.coalesce("links", F.lit(0)).alias("links"), "times"))
-    found = lines.drop("prefix", "row_key").join(judged, "shingles", "left")
+    judged = stored(judged.select("shingles", F.least("first", "linked").alias("earliest"), F.coalesce("links", F.lit(0)).alias("links")))
+    found = lines.drop("prefix", "row_key", "size").join(judged, "shingles")
     removed = F.when(place > F.col("earliest"), F.col("line").cast("int"))
+    repeated = found.groupBy("row").agg(F.sum("links").alias("links"), F.array_sort(F.collect_list(removed)).alias("removed"), F.collect_set("shingles").alias("found"))
+    own = lines.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.count_if(F.col("size") > 0).alias("n_lines"))
     rows = stored(
-        found.groupBy("row").agg(
-            F.first("doc_id").alias("doc_id"),
-            F.count_if(F.col("size") > 0).alias("n_lines"),
-            F.coalesce(F.sum("links"), F.lit(0)).alias("n_links"),
-            F.array_sort(F.collect_list(removed)).alias("removed_lines"),
-            F.collect_set(F.when((F.col("links") > 0) | (F.col("times") > 1), F.col("shingles"))).alias("shared"),
+        own.join(repeated, "row", "left").select(
+            "row",
+            "doc_id",
+            "n_lines",
+            F.coalesce("links", F.lit(0)).alias("n_links"),
+            F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines"),
+            F.coalesce("found", F.array().cast("array<long>")).alias("shared"),
         )
     )
     # The shared lines of one document belong together as much as lines that match.
